@@ -85,15 +85,17 @@ def stored_version(
     name: str,
     step: str,
     location: str | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """Store ``df`` once per input version and return the stored table.
 
-    The path is named for ``step`` and the version of the input files, so running again
-    on unchanged inputs reads the stored copy instead of writing another; a changed input
-    gives a new version next to the old one.
+    The path is named for ``step`` and the version of the input files (or ``version``
+    when the caller already knows it), so running again on unchanged inputs reads the
+    stored copy instead of writing another; a changed input gives a new version next to
+    the old one.
     """
     root = location or storage_root(spark) + "/versions"
-    path = f"{root}/{name}/v-{source_version(spark, df, step)}"
+    path = f"{root}/{name}/v-{version or source_version(spark, df, step)}"
     if not is_complete(spark, path):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
