@@ -269,17 +269,25 @@ def category_year_share(orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
+def _only(df: DataFrame, column: str, values: str | Iterable[str] | None) -> DataFrame:
+    if values is None:
+        return df
+    chosen = [values] if isinstance(values, str) else list(values)
+    return df.where(F.col(column).isin(chosen))
+
+
 def category_statistics(
-    orders: DataFrame, categories: str | Iterable[str] = DEFAULT_CATEGORIES
+    orders: DataFrame,
+    categories: str | Iterable[str] | None = DEFAULT_CATEGORIES,
+    ordered: bool = True,
 ) -> DataFrame:
     """Per category and year: revenue, orders, products, order value and unit price.
 
-    Accepts one category or several; running once per category gives the same rows.
-    Presented by year ascending, then order count descending.
+    Accepts one category, several, or None for all; running once per category gives the
+    same rows. Presented by year ascending, then order count descending.
     """
-    cats = [categories] if isinstance(categories, str) else list(categories)
     agg = (
-        orders.where(F.col("category").isin(cats))
+        _only(orders, "category", categories)
         .groupBy("category", order_year())
         .agg(
             F.sum("sales").alias("_sales"),
@@ -288,7 +296,7 @@ def category_statistics(
             F.sum("quantity").alias("_quantity"),
         )
     )
-    return agg.select(
+    out = agg.select(
         "category",
         "order_year",
         round_money("_sales", 2).alias("revenue"),
@@ -296,7 +304,10 @@ def category_statistics(
         "unique_products",
         round_double(ratio("_sales", "no_of_orders"), 2).alias("order_value"),
         round_double(ratio("_sales", "_quantity"), 2).alias("unit_price"),
-    ).orderBy(F.col("order_year").asc_nulls_first(), F.col("no_of_orders").desc())
+    )
+    if not ordered:
+        return out
+    return out.orderBy(F.col("order_year").asc_nulls_first(), F.col("no_of_orders").desc())
 
 
 def _discount_measures(orders: DataFrame, keys: Sequence[Column | str], average: bool) -> DataFrame:
@@ -342,20 +353,20 @@ def _discount_columns(average: bool) -> list[Column]:
 
 
 def subcategory_analysis(
-    orders: DataFrame, sub_categories: str | Iterable[str] = DEFAULT_SUB_CATEGORIES
+    orders: DataFrame,
+    sub_categories: str | Iterable[str] | None = DEFAULT_SUB_CATEGORIES,
+    ordered: bool = True,
 ) -> DataFrame:
-    """Per region, sub-category and year for chosen sub-categories: revenue, volume,
-    orders, cost, profit and discount measures; presented by discount percentage
-    descending."""
-    subs = [sub_categories] if isinstance(sub_categories, str) else list(sub_categories)
+    """Per region, sub-category and year for chosen sub-categories (None for all):
+    revenue, volume, orders, cost, profit and discount measures; presented by discount
+    percentage descending."""
     agg = _discount_measures(
-        orders.where(F.col("sub_category").isin(subs)),
+        _only(orders, "sub_category", sub_categories),
         ["region", "sub_category", order_year()],
         average=False,
     )
-    return agg.select("region", "sub_category", "order_year", *_discount_columns(False)).orderBy(
-        F.col("discount_percentage").desc()
-    )
+    out = agg.select("region", "sub_category", "order_year", *_discount_columns(False))
+    return out.orderBy(F.col("discount_percentage").desc()) if ordered else out
 
 
 def top_profit(orders: DataFrame, k: int = 15) -> DataFrame:

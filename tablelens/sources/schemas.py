@@ -10,49 +10,68 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(18,4)": T.DecimalType(18, 4),
+    "decimal(10,2)": T.DecimalType(10, 2),
+    "decimal(4,2)": T.DecimalType(4, 2),
+}
+
+
+def _schema(*fields: tuple[str, str]) -> T.StructType:
+    return T.StructType([T.StructField(name, _TYPES[kind], True) for name, kind in fields])
 
 
 ORDER_LINES = _schema(
-    "row_id BIGINT, order_id STRING, order_date DATE, ship_mode STRING, customer_id STRING, "
-    "segment STRING, country STRING, state STRING, region STRING, product_id STRING, "
-    "category STRING, sub_category STRING, product_name STRING, sales DECIMAL(18,4), "
-    "quantity INT, discount DECIMAL(4,2), profit DECIMAL(18,4), loaded_at TIMESTAMP_NTZ"
+    ("row_id", "bigint"), ("order_id", "string"), ("order_date", "date"),
+    ("ship_mode", "string"), ("customer_id", "string"), ("segment", "string"),
+    ("country", "string"), ("state", "string"), ("region", "string"),
+    ("product_id", "string"), ("category", "string"), ("sub_category", "string"),
+    ("product_name", "string"), ("sales", "decimal(18,4)"), ("quantity", "int"),
+    ("discount", "decimal(4,2)"), ("profit", "decimal(18,4)"), ("loaded_at", "timestamp_ntz"),
 )
 
-ORDER_RETURNS = _schema("returned STRING, order_id STRING")
+ORDER_RETURNS = _schema(("returned", "string"), ("order_id", "string"))
 
 APP_DATA = _schema(
-    "id BIGINT, app_id BIGINT, title STRING, developer STRING, price DECIMAL(10,2), "
-    "country_code STRING, has_in_app_purchases INT, user_rating_value DOUBLE, "
-    "user_rating_count BIGINT"
+    ("id", "bigint"), ("app_id", "bigint"), ("title", "string"), ("developer", "string"),
+    ("price", "decimal(10,2)"), ("country_code", "string"), ("has_in_app_purchases", "int"),
+    ("user_rating_value", "double"), ("user_rating_count", "bigint"),
 )
 
 APP_PRIVACY_LABELS = _schema(
-    "app_table_id BIGINT, privacy_type_track INT, privacy_type_linked INT, "
-    "privacy_type_not_linked INT"
+    ("app_table_id", "bigint"), ("privacy_type_track", "int"), ("privacy_type_linked", "int"),
+    ("privacy_type_not_linked", "int"),
 )
 
-APP_GENRE = _schema("app_table_id BIGINT, genre_code STRING")
+APP_GENRE = _schema(("app_table_id", "bigint"), ("genre_code", "string"))
 
-APP_POLICY = _schema("app_table_id BIGINT, privacy_policy_url STRING")
+APP_POLICY = _schema(("app_table_id", "bigint"), ("privacy_policy_url", "string"))
 
 ANNUAL_DEATHS = _schema(
-    "entity STRING, code STRING, year INT, acute_hepatitis BIGINT, cirrhosis BIGINT, "
-    "cardiovascular BIGINT, lower_respiratory BIGINT, chronic_respiratory BIGINT, "
-    "digestive BIGINT, diarrheal BIGINT, chronic_kidney BIGINT"
+    ("entity", "string"), ("code", "string"), ("year", "int"), ("acute_hepatitis", "bigint"),
+    ("cirrhosis", "bigint"), ("cardiovascular", "bigint"), ("lower_respiratory", "bigint"),
+    ("chronic_respiratory", "bigint"), ("digestive", "bigint"), ("diarrheal", "bigint"),
+    ("chronic_kidney", "bigint"),
 )
 
-WORLD_POPULATION = _schema("entity STRING, code STRING, year INT, population BIGINT")
+WORLD_POPULATION = _schema(
+    ("entity", "string"), ("code", "string"), ("year", "int"), ("population", "bigint")
+)
 
 COUNTRY_CONTINENTS = _schema(
-    "continent_name STRING, continent_code STRING, country_name STRING, "
-    "country_code STRING, country_number INT"
+    ("continent_name", "string"), ("continent_code", "string"), ("country_name", "string"),
+    ("country_code", "string"), ("country_number", "int"),
 )
 
 MEDICAL_DOCTORS = _schema(
-    "loc_code STRING, location STRING, period INT, indicator STRING, fact_value DOUBLE"
+    ("loc_code", "string"), ("location", "string"), ("period", "int"), ("indicator", "string"),
+    ("fact_value", "double"),
 )
 
 SCHEMAS: dict[str, T.StructType] = {

@@ -81,3 +81,11 @@ def source_version(spark: SparkSession, df: DataFrame, step: str) -> str:
         )
         h.update(f"{stats['n']}:{stats['x']}".encode("utf-8"))
     return h.hexdigest()
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; empty when ``path`` does not exist."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
