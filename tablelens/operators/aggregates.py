@@ -27,14 +27,18 @@ def approx_cardinalities(
     df: DataFrame,
     cols: Mapping[str, str],
     by: Sequence[str | Column] = (),
-    rsd: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
-    """HyperLogLog++ distinct counts with relative standard deviation ``rsd``.
+    """Sketch-based distinct counts of non-NULL values (HyperLogLog, 2^lg_config_k buckets).
 
-    One pass and one shuffle of fixed-size sketches, however many distinct values there
-    are. Empty sets give 0.
+    With the default 2^14 buckets the relative standard error is about 0.8%; small sets
+    are counted exactly by the sketch's list mode, and an empty set gives 0. One pass and
+    one shuffle of compact, mergeable sketches, however many distinct values there are.
     """
-    measures = [F.approx_count_distinct(F.col(c), rsd).alias(name) for name, c in cols.items()]
+    measures = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(name)
+        for name, c in cols.items()
+    ]
     if by:
         return df.groupBy(*by).agg(*measures)
     return df.agg(*measures)

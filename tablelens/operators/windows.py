@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import growth_pct, round_double
+from tablelens.sources.storage import storage_root
 
 
 def number_rows(
@@ -31,8 +32,13 @@ def number_rows(
     many partitions. Each partition numbers its slice of each group, and a small table of
     per-slice counts (at most one row per group and partition) gives every slice its
     offset within the group.
+
+    Range bounds come from sampling, so the numbered slices are checkpointed (to the
+    session's checkpoint folder) before the counts are taken: both uses then read one
+    and the same assignment of rows to slices, also if executors are lost and recompute.
     """
     spark = df.sparkSession
+    storage_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*by, *order_by, "_seq"]
     ranged = (
@@ -43,7 +49,7 @@ def number_rows(
     in_slice = Window.partitionBy("_slice", *by)
     local = ranged.withColumn(
         "_local", F.row_number().over(in_slice.orderBy(*order_by, "_seq"))
-    )
+    ).checkpoint(eager=True)
     counts = local.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_count"))
     before = Window.partitionBy(*by).orderBy("_slice")
     offsets = counts.withColumn(

@@ -125,9 +125,9 @@ def store_cardinalities(orders: DataFrame, exclude: Iterable = EXCLUDED_ROW_IDS)
     )
 
 
-def approx_yearly_cardinalities(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_yearly_cardinalities(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per order year, sketch-based distinct counts of customers, orders, products, states
-    and categories (relative standard deviation ``rsd``)."""
+    and categories (HyperLogLog with 2^lg_config_k buckets, about 0.8% error)."""
     return approx_cardinalities(
         orders.select(order_year(), "customer_id", "order_id", "product_id", "state", "category"),
         {
@@ -138,6 +138,7 @@ def approx_yearly_cardinalities(orders: DataFrame, rsd: float = 0.01) -> DataFra
             "categories": "category",
         },
         by=["order_year"],
+        lg_config_k=lg_config_k,
     )
 
 
