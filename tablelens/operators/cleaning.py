@@ -48,16 +48,10 @@ def keep_first_per_key(df: DataFrame, key: str, order_by: str | None = None) ->
     key costs no more than any other.
     """
     keyed = df.where(F.col(key).isNotNull())
-    if order_by is None:
-        first = keyed.dropDuplicates([key])
-    else:
-        others = [c for c in df.columns if c != key]
-        first = (
-            keyed.groupBy(key)
-            .agg(F.min_by(F.struct(*others), F.col(order_by)).alias("_row"))
-            .select(key, "_row.*")
-            .select(*df.columns)
-        )
+    others = [c for c in df.columns if c != key]
+    row = F.struct(*others)
+    pick = F.any_value(row) if order_by is None else F.min_by(row, F.col(order_by))
+    first = keyed.groupBy(key).agg(pick.alias("_row")).select(key, "_row.*").select(*df.columns)
     return first.unionByName(df.where(F.col(key).isNull()))
 
 

@@ -25,7 +25,12 @@ from tablelens.functions.expressions import (
     undiscount,
 )
 from tablelens.operators.aggregates import approx_cardinalities, cardinalities
-from tablelens.operators.cleaning import duplicate_rows, exclude_rows, incomplete_rows
+from tablelens.operators.cleaning import (
+    duplicate_rows,
+    exclude_rows,
+    incomplete_rows,
+    keep_first_per_key,
+)
 from tablelens.operators.windows import (
     period_growth,
     rank_by,
@@ -74,8 +79,8 @@ def order_year(date_col: str = "order_date") -> Column:
 def distinct_lines(orders: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per ``row_id``. Lines sharing a row id are identical replays, so any copy
     will do; only ``cols`` (and the row id) are shuffled."""
-    keep = list(dict.fromkeys(["row_id", *(cols or orders.columns)]))
-    return orders.select(*keep).dropDuplicates(["row_id"])
+    keep = [c for c in dict.fromkeys(cols or orders.columns) if c != "row_id"]
+    return keep_first_per_key(orders.select("row_id", *keep), "row_id")
 
 
 # ---------------------------------------------------------------------------------------
