@@ -55,6 +55,20 @@ def keep_first_per_key(df: DataFrame, key: str, order_by: str | None = None) ->
     return first.unionByName(df.where(F.col(key).isNull()))
 
 
+def dedup(df: DataFrame, key: str, keep: str = "none", order_by: str | None = None) -> DataFrame:
+    """Remove repeated non-NULL ``key`` values; rows with a NULL key are all kept.
+
+    ``keep="none"`` removes every copy of a repeated key (``purge_repeated_keys``);
+    ``keep="first"`` keeps one row per key, the one with the smallest ``order_by`` when
+    given (``keep_first_per_key``).
+    """
+    if keep == "none":
+        return purge_repeated_keys(df, key)
+    if keep == "first":
+        return keep_first_per_key(df, key, order_by)
+    raise ValueError(f"keep must be 'none' or 'first', not {keep!r}")
+
+
 def incomplete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows in which any of ``cols`` is NULL; an empty or blank string is present."""
     return df.where(any_null(cols))

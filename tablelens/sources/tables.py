@@ -61,6 +61,27 @@ def load_declared(
     return df.select(*declared, *extra)
 
 
+def conform(
+    df: DataFrame, renames: dict[str, str] | None = None, schema: T.StructType | None = None
+) -> DataFrame:
+    """Pick, rename and type columns in one projection.
+
+    ``renames`` maps source names (which may contain spaces or punctuation) to output
+    names, and only those columns are kept, in that order; without it every column is
+    kept. ``schema`` casts output columns to its types by name. Casting follows Spark's
+    rules, so a value that does not fit becomes NULL under the default settings.
+    """
+    pairs = list(renames.items()) if renames else [(c, c) for c in df.columns]
+    types = {f.name: f.dataType for f in schema.fields} if schema else {}
+    cols = []
+    for source, name in pairs:
+        c = df["`" + source.replace("`", "``") + "`"]
+        if name in types:
+            c = c.cast(types[name])
+        cols.append(c.alias(name))
+    return df.select(*cols)
+
+
 def load_known(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one of the known raw tables under its declared schema."""
     return load_declared(spark, table_path(location, name), SCHEMAS[name], name)

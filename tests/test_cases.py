@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelens.functions.expressions import percent_label, round_double
 from tablelens.operators.cleaning import (
+    dedup,
     duplicate_rows,
     keep_first_per_key,
     purge_repeated_keys,
@@ -16,6 +19,7 @@ from tablelens.operators.cleaning import (
 )
 from tablelens.operators.windows import number_rows
 from tablelens.plans import apps, health, sales
+from tablelens.sources.tables import conform
 from tests.conftest import rows_equal
 
 ORDER_COLS = (
@@ -62,6 +66,29 @@ def test_keep_first_by_order_column(spark):
     assert [tuple(r) for r in got] == [(1, 3, "a"), (2, 1, "c")]
 
 
+def test_dedup_dispatches_on_keep(spark):
+    df = spark.createDataFrame(
+        [(1, 5, "b"), (1, 3, "a"), (2, 1, "c"), (None, 0, "n"), (None, 0, "n")],
+        "k bigint, o int, v string",
+    )
+    none = sorted((tuple(r) for r in dedup(df, "k").collect()), key=str)
+    assert none == sorted([(2, 1, "c"), (None, 0, "n"), (None, 0, "n")], key=str)
+    first = sorted((tuple(r) for r in dedup(df, "k", keep="first", order_by="o").collect()), key=str)
+    assert first == sorted([(1, 3, "a"), (2, 1, "c"), (None, 0, "n"), (None, 0, "n")], key=str)
+    with pytest.raises(ValueError):
+        dedup(df, "k", keep="last")
+
+
+def test_conform_picks_renames_and_casts_quoted_columns(spark):
+    df = spark.createDataFrame([("7", "x", 1.5)], "`Country Code` string, `Entity.Name` string, v double")
+    schema = T.StructType([T.StructField("code", T.IntegerType())])
+    out = conform(df, {"Country Code": "code", "Entity.Name": "entity"}, schema)
+    assert out.columns == ["code", "entity"]
+    assert out.schema["code"].dataType == T.IntegerType()
+    assert tuple(out.first()) == (7, "x")
+    assert conform(df).columns == df.columns
+
+
 def test_sentinel_keys_leave_tables_unchanged(spark):
     data = spark.createDataFrame([(7,), (None,)], "app_id bigint")
     got = apps.null_keys_as_sentinel({"app_data": data}).collect()
