@@ -185,11 +185,13 @@ def yearly_trend(orders: DataFrame, exclude: Iterable = EXCLUDED_ROW_IDS) -> Dat
     )
 
 
-def region_yearly_growth(orders: DataFrame, exclude: Iterable = EXCLUDED_ROW_IDS) -> DataFrame:
-    """Revenue, orders and profit per region and year, with growth against the region's
-    previous year present."""
+def dimension_yearly_growth(
+    orders: DataFrame, dimension: str, exclude: Iterable = EXCLUDED_ROW_IDS
+) -> DataFrame:
+    """Revenue, orders and profit per value of ``dimension`` and year, with growth against
+    the same value's previous year present. Growth uses the unrounded sums."""
     kept = exclude_rows(orders, "row_id", exclude)
-    agg = kept.groupBy("region", order_year()).agg(
+    agg = kept.groupBy(dimension, order_year()).agg(
         F.sum("sales").alias("_sales"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("profit").alias("_profit"),
@@ -198,10 +200,10 @@ def region_yearly_growth(orders: DataFrame, exclude: Iterable = EXCLUDED_ROW_IDS
         agg,
         "order_year",
         {"revenue_growth_percentage": "_sales", "profit_growth_percentage": "_profit"},
-        by=["region"],
+        by=[dimension],
     )
     return grown.select(
-        "region",
+        dimension,
         "order_year",
         round_money("_sales", 0).alias("revenue"),
         "orders",
@@ -211,6 +213,46 @@ def region_yearly_growth(orders: DataFrame, exclude: Iterable = EXCLUDED_ROW_IDS
     )
 
 
+def region_yearly_growth(orders: DataFrame, exclude: Iterable = EXCLUDED_ROW_IDS) -> DataFrame:
+    """Revenue, orders and profit per region and year, with growth against the region's
+    previous year present."""
+    return dimension_yearly_growth(orders, "region", exclude)
+
+
+def segment_yearly_growth(orders: DataFrame, exclude: Iterable = EXCLUDED_ROW_IDS) -> DataFrame:
+    """Revenue, orders and profit per customer segment and year, with growth against the
+    segment's previous year present: which kind of customer drives growth."""
+    return dimension_yearly_growth(orders, "segment", exclude)
+
+
+def ship_mode_profit(orders: DataFrame) -> DataFrame:
+    """Per ship mode and segment over distinct lines (replays count once): lines, orders,
+    revenue, profit, margin and mean discount, to see whether faster shipping pays.
+
+    Revenue and profit are exact sums rounded to cents; ``profit_margin`` is profit over
+    revenue in percent (NULL without revenue) and ``average_discount`` the mean line
+    discount in percent, both to one place.
+    """
+    lines = distinct_lines(orders, ["ship_mode", "segment", "order_id", "sales", "profit", "discount"])
+    agg = lines.groupBy("ship_mode", "segment").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("sales").alias("_sales"),
+        F.sum("profit").alias("_profit"),
+        F.avg("discount").alias("_discount"),
+    )
+    return agg.select(
+        "ship_mode",
+        "segment",
+        "lines",
+        "orders",
+        round_money("_sales", 2).alias("revenue"),
+        round_money("_profit", 2).alias("profit"),
+        round_double(ratio("_profit", "_sales", 100.0), 1).alias("profit_margin"),
+        round_double(F.col("_discount") * F.lit(100), 1).alias("average_discount"),
+    )
+
+
 def products_per_year(orders: DataFrame, with_year: bool = False) -> DataFrame:
     """Distinct products sold per order year; the year is shown only with ``with_year``."""
     agg = orders.groupBy(order_year()).agg(F.count_distinct("product_id").alias("unique_products"))
@@ -647,6 +689,14 @@ def sales_region_yearly_growth(spark: SparkSession, location: str) -> DataFrame:
     return region_yearly_growth(_orders(spark, location))
 
 
+def sales_segment_yearly_growth(spark: SparkSession, location: str) -> DataFrame:
+    return segment_yearly_growth(_orders(spark, location))
+
+
+def sales_ship_mode_profit(spark: SparkSession, location: str) -> DataFrame:
+    return ship_mode_profit(_orders(spark, location))
+
+
 def sales_products_per_year(spark: SparkSession, location: str) -> DataFrame:
     return products_per_year(_orders(spark, location))
 

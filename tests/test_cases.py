@@ -285,3 +285,44 @@ def test_numbering_spreads_a_hot_group_and_matches_brute_force(spark):
         ids = sorted(r[1] for r in rows if r[0] == g)
         expected += [(g, i, n + 1) for n, i in enumerate(ids)]
     rows_equal(got, sorted(expected), ordered=True)
+
+
+def test_cause_mix_counts_null_causes_as_zero(spark):
+    deaths = spark.createDataFrame(
+        [
+            ("A", "AAA", 2000, 10, None, 30, 0, 0, 0, 0, 60),
+            ("B", "BBB", 2000, None, None, None, None, None, None, None, None),
+            ("W", None, 2000, 1, 1, 1, 1, 1, 1, 1, 1),  # no code: never matches
+        ],
+        "entity string, code string, year int, acute_hepatitis bigint, cirrhosis bigint, "
+        "cardiovascular bigint, lower_respiratory bigint, chronic_respiratory bigint, "
+        "digestive bigint, diarrheal bigint, chronic_kidney bigint",
+    )
+    continents = spark.createDataFrame(
+        [("Europe", "AAA"), ("Asia", "BBB")], "continent_name string, country_code string"
+    )
+    got = {r.continent_name: r for r in health.continent_cause_mix(deaths, continents).collect()}
+    assert set(got) == {"Europe", "Asia"}
+    eu = got["Europe"]
+    assert (eu.countries, eu.cause_deaths) == (1, 100)
+    assert (eu.liver_share_pct, eu.heart_share_pct, eu.kidney_share_pct) == (10.0, 30.0, 60.0)
+    assert got["Asia"].cause_deaths == 0 and got["Asia"].heart_share_pct is None
+
+
+def test_ship_mode_profit_counts_replays_once(spark):
+    cols = (
+        "row_id bigint, order_id string, ship_mode string, segment string, "
+        "sales decimal(18,4), profit decimal(18,4), discount decimal(4,2)"
+    )
+    rows = [
+        (1, "A", "First Class", "Consumer", Decimal("100"), Decimal("20"), Decimal("0.10")),
+        (1, "A", "First Class", "Consumer", Decimal("100"), Decimal("20"), Decimal("0.10")),
+        (2, "A", "First Class", "Consumer", Decimal("50"), Decimal("-5"), Decimal("0.30")),
+        (3, "B", "Same Day", "Corporate", Decimal("0"), Decimal("0"), None),
+    ]
+    got = {r.ship_mode: r for r in sales.ship_mode_profit(spark.createDataFrame(rows, cols)).collect()}
+    first = got["First Class"]
+    assert (first.lines, first.orders, first.revenue, first.profit) == (2, 1, 150.0, 15.0)
+    assert (first.profit_margin, first.average_discount) == (10.0, 20.0)
+    same = got["Same Day"]
+    assert same.profit_margin is None and same.average_discount is None
