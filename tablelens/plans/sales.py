@@ -29,7 +29,6 @@ from tablelens.operators.cleaning import (
     duplicate_rows,
     exclude_rows,
     incomplete_rows,
-    keep_first_per_key,
 )
 from tablelens.operators.windows import (
     period_growth,
@@ -77,10 +76,12 @@ def order_year(date_col: str = "order_date") -> Column:
 
 
 def distinct_lines(orders: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``row_id``. Lines sharing a row id are identical replays, so any copy
-    will do; only ``cols`` (and the row id) are shuffled."""
+    """One row per ``row_id``, with ``cols``. Lines sharing a row id are whole-row replays,
+    so removing equal rows leaves one copy of each line. That is a hash aggregate on the
+    selected columns, combined on the map side, and only ``cols`` (and the row id) are
+    shuffled; picking one row per key instead would need a sort-based aggregate."""
     keep = [c for c in dict.fromkeys(cols or orders.columns) if c != "row_id"]
-    return keep_first_per_key(orders.select("row_id", *keep), "row_id")
+    return orders.select("row_id", *keep).distinct()
 
 
 # ---------------------------------------------------------------------------------------
