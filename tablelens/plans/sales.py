@@ -71,6 +71,15 @@ DEFAULT_CATEGORIES = ("Furniture", "Technology", "Office Supplies")
 DEFAULT_SUB_CATEGORIES = ("Tables", "Bookcases", "Paper")
 
 
+# The date the feed writes when an order date is unknown.
+PLACEHOLDER_DATE = "1900-01-01"
+
+
+def known_date(c: str = "order_date") -> Column:
+    """The order date, NULL when it is missing or the feed's placeholder date."""
+    return F.when(F.col(c) != F.to_date(F.lit(PLACEHOLDER_DATE)), F.col(c))
+
+
 def order_year(date_col: str = "order_date") -> Column:
     return F.year(F.col(date_col)).alias("order_year")
 
@@ -550,6 +559,45 @@ def customer_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Cohort retention: customers grouped by the year of their first known order, and for
+    each later year the number and share of them who ordered again.
+
+    Only lines with a customer and a known order date count (the feed's placeholder date
+    is unknown). The customer-year pairs are made distinct on the map side first, so a
+    customer with millions of lines adds at most one row per year to the shuffle, and
+    the cohort join is on one row per customer. ``retention_pct`` is active customers
+    over the cohort's size, in percent to two places; the cohort's own year is 100.
+
+    Columns: cohort_year, order_year, years_since_first, cohort_customers,
+    active_customers, retention_pct.
+    """
+    active = (
+        orders.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.year(known_date()).alias("order_year"))
+        .where(F.col("order_year").isNotNull())
+        .distinct()
+    )
+    first = active.groupBy("customer_id").agg(F.min("order_year").alias("cohort_year"))
+    per = (
+        active.join(first, on="customer_id")
+        .groupBy("cohort_year", "order_year")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    cohort = Window.partitionBy("cohort_year")
+    size = F.max(
+        F.when(F.col("order_year") == F.col("cohort_year"), F.col("active_customers"))
+    ).over(cohort)
+    return per.select(
+        "cohort_year",
+        "order_year",
+        (F.col("order_year") - F.col("cohort_year")).alias("years_since_first"),
+        size.alias("cohort_customers"),
+        "active_customers",
+        round_double(ratio("active_customers", size, 100.0), 2).alias("retention_pct"),
+    )
+
+
 def customer_concentration(orders: DataFrame, min_line_share: float = 0.01) -> DataFrame:
     """Customers holding at least ``min_line_share`` of all distinct lines, with their
     line and revenue shares. Grand totals come from scalar subqueries."""
@@ -754,6 +802,10 @@ def sales_customer_summary(spark: SparkSession, location: str) -> DataFrame:
     return customer_summary(_orders(spark, location))
 
 
+def sales_customer_retention(spark: SparkSession, location: str) -> DataFrame:
+    return customer_retention(_orders(spark, location))
+
+
 def sales_customer_concentration(spark: SparkSession, location: str) -> DataFrame:
     return customer_concentration(_orders(spark, location))
 

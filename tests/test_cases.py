@@ -326,3 +326,26 @@ def test_ship_mode_profit_counts_replays_once(spark):
     assert (first.profit_margin, first.average_discount) == (10.0, 20.0)
     same = got["Same Day"]
     assert same.profit_margin is None and same.average_discount is None
+
+
+def test_retention_counts_each_customer_once_per_year(spark):
+    d = datetime.date
+    rows = [
+        dict(row_id=1, customer_id="a", order_date=d(2020, 1, 5)),
+        dict(row_id=2, customer_id="a", order_date=d(2020, 6, 1)),
+        dict(row_id=3, customer_id="a", order_date=d(2022, 2, 2)),
+        dict(row_id=4, customer_id="b", order_date=d(2020, 3, 3)),
+        # the feed's placeholder date means "unknown" and starts no cohort
+        dict(row_id=5, customer_id="b", order_date=d(1900, 1, 1)),
+        dict(row_id=6, customer_id="c", order_date=d(2021, 7, 7)),
+        dict(row_id=7, customer_id="c", order_date=d(2022, 1, 1)),
+        dict(row_id=8, customer_id=None, order_date=d(2019, 1, 1)),
+        dict(row_id=9, customer_id="d", order_date=None),
+    ]
+    got = {(r.cohort_year, r.order_year): tuple(r)[2:] for r in sales.customer_retention(orders(spark, rows)).collect()}
+    assert got == {
+        (2020, 2020): (0, 2, 2, 100.0),
+        (2020, 2022): (2, 2, 1, 50.0),
+        (2021, 2021): (0, 1, 1, 100.0),
+        (2021, 2022): (1, 1, 1, 100.0),
+    }
