@@ -103,11 +103,16 @@ def route_late_lines(
 
 
 def latest_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed ``v-<batch>`` version under ``root``, if any."""
-    versions = [v for v in list_dirs(spark, root) if v.startswith("v-") and is_complete(spark, f"{root}/{v}")]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/{versions[-1]}")
+    """The newest committed ``v-<batch>`` version under ``root``, if any.
+
+    Versions are named by zero-padded batch id, so the newest sorts last; folders are
+    checked from the newest down and the first committed one is taken, so the cost does
+    not grow with the number of batches the stream has run.
+    """
+    for version in reversed(list_dirs(spark, root)):
+        if version.startswith("v-") and is_complete(spark, f"{root}/{version}"):
+            return spark.read.parquet(f"{root}/{version}")
+    return None
 
 
 def _replace_groups(root: str, keys: Sequence[str]):

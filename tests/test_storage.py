@@ -117,3 +117,25 @@ def test_report_functions_bind_arguments_as_values(spark):
     assert via_sql.exceptAll(direct).isEmpty() and direct.exceptAll(via_sql).isEmpty()
     plan = via_sql._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(category), EqualTo(category,Technology)]" in plan
+
+
+def test_status_merge_writes_a_version_only_for_real_changes(spark):
+    cols = "order_id string, order_year int, returned int"
+    root = scratch()
+    base = spark.createDataFrame([("A", 2020, 0), ("B", 2021, 1), ("C", None, 0)], cols)
+    order_tables.upsert_status(spark, root, base)
+    # already reflected: same rows, a later year for A, an unreturned report for B
+    same = spark.createDataFrame([("A", 2022, 0), ("B", 2021, 0), ("C", None, 0)], cols)
+    order_tables.upsert_status(spark, root, same)
+    assert sorted(os.listdir(root)) == ["v-000001"]
+    for update, expected in [
+        (("A", 2020, 1), ("A", 2020, 1)),  # becomes returned
+        (("B", 2019, 0), ("B", 2019, 1)),  # earlier year
+        (("C", 2018, 0), ("C", 2018, 0)),  # a year where there was none
+        (("D", 2023, 0), ("D", 2023, 0)),  # a new order
+    ]:
+        got = order_tables.upsert_status(spark, root, spark.createDataFrame([update], cols))
+        assert tuple(got.where(F.col("order_id") == update[0]).first()) == expected
+    assert len(os.listdir(root)) == 5
+    assert order_tables.upsert_status(spark, root, base).count() == 4
+    assert len(os.listdir(root)) == 5
