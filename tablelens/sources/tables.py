@@ -147,8 +147,11 @@ def ensure_bucketed(
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_list = ", ".join(f"`{k}`" for k in keys)
     if not is_complete(spark, path):
+        # Hash partitioning on the keys into n partitions matches the bucket assignment, so
+        # each task writes one bucket file instead of one per bucket it happens to hold.
         (
-            df.write.mode("overwrite")
+            df.repartition(n, *keys)
+            .write.mode("overwrite")
             .format("parquet")
             .bucketBy(n, *keys)
             .sortBy(*keys)

@@ -73,6 +73,15 @@ def test_bucketed_layouts_join_without_a_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+    files = [f for f in a.inputFiles()]
+    assert 0 < len(files) <= 4
+
+
+def test_bucketed_layout_writes_one_file_per_bucket(spark):
+    df = spark.range(0, 5000).selectExpr("id % 50 AS k", "id AS v").repartition(16)
+    laid = ensure_bucketed(df, "t_spread", ["k"], 5, location=scratch())
+    assert len(laid.inputFiles()) <= 5
+    assert laid.count() == 5000
 
 
 def test_sorted_layout_keeps_rows(spark):
