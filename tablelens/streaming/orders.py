@@ -10,6 +10,8 @@ streaming de-duplication. Its state holds one key per row id; for large streams
 session should use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), which keeps state on local disk and
 checkpoints it incrementally. Jobs here set it when the session leaves it at the default.
+Where replays are known to arrive within some time of the original, ``ingest`` takes a
+``replay_window`` that lets the state forget older row ids, so it stops growing.
 """
 
 from __future__ import annotations
@@ -57,17 +59,40 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+def drop_replays(lines: DataFrame, replay_window: str | None = None) -> DataFrame:
+    """Keep the first arrival of each row id.
+
+    Without ``replay_window`` a replay is dropped however late it comes, and the state
+    holds every row id seen. With a window such as ``"7 days"`` the state forgets a row id
+    once arrivals (``loaded_at``) have moved on by more than the window, which bounds it;
+    a replay arriving later than that passes again.
+    """
+    if replay_window is None:
+        return lines.dropDuplicates(["row_id"])
+    return (
+        lines.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
+        .withWatermark("_arrival", replay_window)
+        .dropDuplicatesWithinWatermark(["row_id"])
+        .drop("_arrival")
+    )
+
+
 def ingest(
-    lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    replay_window: str | None = None,
 ) -> StreamingQuery:
     """Append arriving lines to the Parquet table at ``table``, dropping any line whose
-    row id was appended before, however late it comes.
+    row id was appended before: however late it comes, or within ``replay_window`` of
+    arrival time when one is given (see ``drop_replays``).
 
     The file sink records each committed batch in the table's metadata log, so readers
     of ``table`` never see a batch twice, even after a restart mid-batch.
     """
     writer = (
-        lines.dropDuplicates(["row_id"])
+        drop_replays(lines, replay_window)
         .writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)

@@ -77,3 +77,39 @@ def test_late_lines_are_routed_once(spark):
     assert got.count() == expected.count()
     assert got.select("row_id").exceptAll(expected).isEmpty()
     assert got.where(F.col("delay_days") <= 30).isEmpty()
+
+
+def _land_rows(spark, landing, name, rows):
+    """Write made-up order lines, given as (row_id, loaded_at), as one landing file."""
+    from tablelens.sources.schemas import ORDER_LINES
+
+    names = ORDER_LINES.fieldNames()
+    data = [tuple({"row_id": rid, "loaded_at": at}.get(n) for n in names) for rid, at in rows]
+    out = os.path.join(landing, f"_{name}")
+    spark.createDataFrame(data, ORDER_LINES).coalesce(1).write.parquet(out)
+    for f in os.listdir(out):
+        if f.endswith(".parquet"):
+            os.rename(os.path.join(out, f), os.path.join(landing, f"{name}.parquet"))
+
+
+def test_replay_window_bounds_state_and_default_drops_every_replay(spark):
+    import datetime
+
+    t = datetime.datetime
+    batches = [
+        [(1, t(2023, 1, 1)), (2, t(2023, 1, 1))],
+        [(3, t(2023, 3, 1))],  # arrivals move on by more than the window
+        [(4, t(2023, 3, 2))],  # a batch in which row ids 1 and 2 expire
+        [(1, t(2023, 3, 3)), (3, t(2023, 3, 3))],  # replays: 1 has expired, 3 has not
+    ]
+    landing = tempfile.mkdtemp(prefix="tablelens-landing-")
+    bounded, exact = tempfile.mkdtemp(prefix="tablelens-stream-"), tempfile.mkdtemp(prefix="tablelens-stream-")
+    for i, rows in enumerate(batches):
+        _land_rows(spark, landing, f"batch-{i}", rows)
+        stream = streams.order_line_stream(spark, landing)
+        streams.ingest(stream, f"{bounded}/t", f"{bounded}/c", replay_window="7 days").awaitTermination()
+        stream = streams.order_line_stream(spark, landing)
+        streams.ingest(stream, f"{exact}/t", f"{exact}/c").awaitTermination()
+    got = sorted(r.row_id for r in spark.read.parquet(f"{bounded}/t").collect())
+    assert got == [1, 1, 2, 3, 4]
+    assert sorted(r.row_id for r in spark.read.parquet(f"{exact}/t").collect()) == [1, 2, 3, 4]
