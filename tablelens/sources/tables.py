@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.sources.schemas import SCHEMAS
@@ -179,9 +180,10 @@ def ensure_clustered(
 
     Sorted files give tight Parquet min/max statistics, so filters on the sort columns
     skip row groups; partition folders let filters skip whole files. Partition columns
-    lead the sort so each file stays sorted. The data is range partitioned first, which
-    spreads a hot value over several tasks. Skipped when the layout exists for the same
-    input version.
+    lead the sort so each file stays sorted. The data is range partitioned first on the
+    layout columns followed by a row id, so rows sharing a hot value are spread over
+    several tasks (and files) instead of all landing in one. Skipped when the layout
+    exists for the same input version.
     """
     spark = df.sparkSession
     version = source_version(
@@ -192,7 +194,9 @@ def ensure_clustered(
     if not is_complete(spark, path):
         order = [*partition_by, *sort_by]
         writer = (
-            df.repartitionByRange(*order)
+            df.withColumn("_spread", F.monotonically_increasing_id())
+            .repartitionByRange(*order, "_spread")
+            .drop("_spread")
             .sortWithinPartitions(*order)
             .write.mode("overwrite")
         )

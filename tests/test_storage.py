@@ -148,3 +148,22 @@ def test_status_merge_writes_a_version_only_for_real_changes(spark):
     assert len(os.listdir(root)) == 5
     assert order_tables.upsert_status(spark, root, base).count() == 4
     assert len(os.listdir(root)) == 5
+
+
+def test_clustered_layout_spreads_a_hot_value_over_files(spark):
+    df = spark.range(0, 20000).selectExpr("CASE WHEN id % 10 = 0 THEN id ELSE 0 END AS price", "id")
+    # Data this small would be coalesced into one partition by adaptive execution, which
+    # is right for small data; switch that off to see how the rows are spread.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        laid = ensure_clustered(df, "t_hot", ["price"], location=scratch())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    per_file = laid.groupBy(F.input_file_name().alias("f")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("price").alias("lo"), F.max("price").alias("hi")
+    ).collect()
+    assert sum(r.n for r in per_file) == 20000
+    assert max(r.n for r in per_file) < 10000
+    # files are sorted ranges: their price ranges overlap at most at a shared end value
+    spans = sorted((r.lo, r.hi) for r in per_file)
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
