@@ -10,8 +10,9 @@ streaming de-duplication. Its state holds one key per row id; for large streams
 session should use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), which keeps state on local disk and
 checkpoints it incrementally. Jobs here set it when the session leaves it at the default.
-Where replays are known to arrive within some time of the original, ``ingest`` takes a
-``replay_window`` that lets the state forget older row ids, so it stops growing.
+Where replays are known to arrive within some time of the original, ``ingest``,
+``route_late_lines`` and ``daily_revenue`` take a ``replay_window`` that lets the state
+forget older keys, so it stops growing.
 """
 
 from __future__ import annotations
@@ -59,20 +60,22 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
-def drop_replays(lines: DataFrame, replay_window: str | None = None) -> DataFrame:
-    """Keep the first arrival of each row id.
+def drop_replays(
+    lines: DataFrame, replay_window: str | None = None, keys: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Keep the first arrival of each ``keys`` value (by default each row id).
 
     Without ``replay_window`` a replay is dropped however late it comes, and the state
-    holds every row id seen. With a window such as ``"7 days"`` the state forgets a row id
-    once arrivals (``loaded_at``) have moved on by more than the window, which bounds it;
-    a replay arriving later than that passes again.
+    holds every key seen. With a window such as ``"7 days"`` the state forgets a key once
+    arrivals (``loaded_at``) have moved on by more than the window, which bounds it; a
+    replay arriving later than that passes again.
     """
     if replay_window is None:
-        return lines.dropDuplicates(["row_id"])
+        return lines.dropDuplicates(list(keys))
     return (
         lines.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
         .withWatermark("_arrival", replay_window)
-        .dropDuplicatesWithinWatermark(["row_id"])
+        .dropDuplicatesWithinWatermark(list(keys))
         .drop("_arrival")
     )
 
@@ -108,14 +111,17 @@ def route_late_lines(
     checkpoint: str,
     allowed_delay_days: int = 30,
     available_now: bool = True,
+    replay_window: str | None = None,
 ) -> StreamingQuery:
     """Append lines loaded more than ``allowed_delay_days`` after their order date to the
-    side table at ``table``, once per row id. Lines without an order date are not late."""
+    side table at ``table``, once per row id (see ``drop_replays`` for ``replay_window``).
+    Lines without an order date are not late."""
     delay = F.datediff(F.to_date(F.col("loaded_at")), F.col("order_date"))
-    late = (
-        lines.where(delay > allowed_delay_days)
-        .select("row_id", "order_id", "order_date", "loaded_at", delay.cast("int").alias("delay_days"))
-        .dropDuplicates(["row_id"])
+    late = drop_replays(
+        lines.where(delay > allowed_delay_days).select(
+            "row_id", "order_id", "order_date", "loaded_at", delay.cast("int").alias("delay_days")
+        ),
+        replay_window,
     )
     writer = (
         late.writeStream.format("parquet")
@@ -164,7 +170,11 @@ def _replace_groups(root: str, keys: Sequence[str]):
 
 
 def daily_revenue(
-    lines: DataFrame, root: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    replay_window: str | None = None,
 ) -> list[StreamingQuery]:
     """Keep per (order date, region) line counts, revenue and profit, and distinct order
     counts, up to date as lines arrive; late lines update their own day.
@@ -174,10 +184,12 @@ def daily_revenue(
     distinct (day, region, order id). Each emits only the groups a batch changed
     (update mode) and merges them into its own small table under ``root``; the groups
     are days times regions, so the tables stay small however long the stream runs.
+    With ``replay_window`` both de-duplications forget keys older than the window (see
+    ``drop_replays``), so an order whose lines arrive further apart counts again.
     """
     keys = list(DAY_KEYS)
     line_measures = (
-        lines.dropDuplicates(["row_id"])
+        drop_replays(lines, replay_window)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -186,9 +198,11 @@ def daily_revenue(
         )
     )
     order_counts = (
-        lines.where(F.col("order_id").isNotNull())
-        .select(*keys, "order_id")
-        .dropDuplicates([*keys, "order_id"])
+        drop_replays(
+            lines.where(F.col("order_id").isNotNull()).select(*keys, "order_id", "loaded_at"),
+            replay_window,
+            [*keys, "order_id"],
+        )
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("orders"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -43,13 +44,16 @@ def test_ingest_resumes_without_loss_or_double_counting(spark):
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
-def test_daily_revenue_matches_a_batch_over_distinct_lines(spark):
+# A window far wider than the data's arrival span must give the exact results.
+@pytest.mark.parametrize("window", [None, "36500 days"])
+def test_daily_revenue_matches_a_batch_over_distinct_lines(spark, window):
     lines, ranked, landing = _land_in_batches(spark)
     work = tempfile.mkdtemp(prefix="tablelens-stream-")
     for i in (1, 2, 3):
         _write_part(ranked, landing, i)
         for q in streams.daily_revenue(
-            streams.order_line_stream(spark, landing), f"{work}/tables", f"{work}/checkpoint"
+            streams.order_line_stream(spark, landing), f"{work}/tables", f"{work}/checkpoint",
+            replay_window=window,
         ):
             q.awaitTermination()
     got = streams.read_daily_revenue(spark, f"{work}/tables")
@@ -63,13 +67,15 @@ def test_daily_revenue_matches_a_batch_over_distinct_lines(spark):
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
-def test_late_lines_are_routed_once(spark):
+@pytest.mark.parametrize("window", [None, "36500 days"])
+def test_late_lines_are_routed_once(spark, window):
     lines, ranked, landing = _land_in_batches(spark, parts=2)
     work = tempfile.mkdtemp(prefix="tablelens-stream-")
     for i in (1, 2):
         _write_part(ranked, landing, i)
         streams.route_late_lines(
-            streams.order_line_stream(spark, landing), f"{work}/table", f"{work}/checkpoint"
+            streams.order_line_stream(spark, landing), f"{work}/table", f"{work}/checkpoint",
+            replay_window=window,
         ).awaitTermination()
     got = spark.read.parquet(f"{work}/table")
     delay = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
