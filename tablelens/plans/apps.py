@@ -242,6 +242,30 @@ def genre_privacy_profile(apps: DataFrame, genres: DataFrame, privacy: DataFrame
     )
 
 
+def developer_portfolio(apps: DataFrame, privacy: DataFrame) -> DataFrame:
+    """Per developer (NULL developers form one group): listings, rated listings, mean
+    rating, the share of paid listings, labelled listings and the privacy-friendly share
+    among them, to see whether privacy practice follows the developer.
+
+    Every listing counts, labelled or not (a left join to the labels). A listing is paid
+    when its price is above zero, and privacy-friendly when it neither tracks nor links
+    data; the friendly share is NULL for a developer without labelled listings. All
+    measures combine on the map side, so a developer with most of the listings costs no
+    more than any other.
+    """
+    joined = apps.join(privacy, _on_app(apps, privacy), "left")
+    track, linked = F.col("privacy_type_track"), F.col("privacy_type_linked")
+    labelled = F.count(privacy["app_table_id"])
+    return joined.groupBy(apps["developer"]).agg(
+        F.count(F.lit(1)).alias("apps"),
+        F.count("user_rating_value").alias("rated_apps"),
+        F.avg("user_rating_value").alias("avg_rating"),
+        ratio(F.count_if(F.col("price") > 0), F.count(F.lit(1))).alias("paid_share"),
+        labelled.alias("labelled_apps"),
+        ratio(F.count_if((track == 0) & (linked == 0)), labelled).alias("friendly_share"),
+    )
+
+
 def apps_without_policy(apps: DataFrame, policies: DataFrame) -> DataFrame:
     """Apps (with an id) that have no usable policy link; NULL, empty and blank are unusable."""
     usable = policies.where(F.trim(F.col("privacy_policy_url")) != "").select("app_table_id")
@@ -344,6 +368,11 @@ def app_genre_privacy_profile(spark: SparkSession, location: str) -> DataFrame:
     return genre_privacy_profile(t["app_data"], t["app_genre"], t["app_privacy_labels"])
 
 
+def app_developer_portfolio(spark: SparkSession, location: str) -> DataFrame:
+    t = cleaned_tables(spark, location)
+    return developer_portfolio(t["app_data"], t["app_privacy_labels"])
+
+
 def app_apps_without_policy(spark: SparkSession, location: str) -> DataFrame:
     t = cleaned_tables(spark, location)
     return apps_without_policy(t["app_data"], t["app_policy"])

@@ -349,3 +349,21 @@ def test_retention_counts_each_customer_once_per_year(spark):
         (2021, 2021): (0, 1, 1, 100.0),
         (2021, 2022): (1, 1, 1, 100.0),
     }
+
+
+def test_developer_portfolio_counts_unlabelled_listings(spark):
+    a = spark.createDataFrame(
+        [(1, "dev", Decimal("0.00"), 4.0), (2, "dev", Decimal("1.99"), None),
+         (3, None, Decimal("0.00"), 3.0), (4, "solo", Decimal("2.00"), 5.0)],
+        "id bigint, developer string, price decimal(10,2), user_rating_value double",
+    )
+    labels = spark.createDataFrame(
+        [(1, 0, 0), (2, 1, None), (3, 0, 1)],
+        "app_table_id bigint, privacy_type_track int, privacy_type_linked int",
+    )
+    got = {r.developer: tuple(r)[1:] for r in apps.developer_portfolio(a, labels).collect()}
+    assert got == {
+        "dev": (2, 1, 4.0, 0.5, 2, 0.5),
+        None: (1, 1, 3.0, 0.0, 1, 0.0),
+        "solo": (1, 1, 5.0, 1.0, 0, None),
+    }
