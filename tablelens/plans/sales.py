@@ -514,6 +514,46 @@ def discount_level_profit(orders: DataFrame) -> DataFrame:
     )
 
 
+def discount_break_even(orders: DataFrame) -> DataFrame:
+    """Per sub-category over distinct lines with a discount: the lowest discount level
+    whose lines lose money in total, and how much revenue is sold at or beyond it.
+
+    A level's margin is its profit over its revenue. ``break_even_discount`` is the
+    lowest level with a negative margin (NULL when every level makes money);
+    ``margin_without_discount`` is the margin of undiscounted lines (NULL without any);
+    ``revenue_share_beyond`` is the percent of the sub-category's revenue sold at a
+    discount of at least the break-even level. The per-level table has one row per
+    sub-category and discount level, so the second step works on a few rows.
+
+    Columns: sub_category, discount_levels, margin_without_discount,
+    break_even_discount, revenue_share_beyond.
+    """
+    lines = distinct_lines(orders, ["sub_category", "discount", "sales", "profit"]).where(
+        F.col("sub_category").isNotNull() & F.col("discount").isNotNull()
+    )
+    levels = lines.groupBy("sub_category", "discount").agg(
+        F.sum("sales").alias("_sales"), F.sum("profit").alias("_profit")
+    )
+    margin = ratio("_profit", "_sales", 100.0)
+    per_sub = Window.partitionBy("sub_category")
+    marked = levels.withColumn(
+        "_break_even", F.min(F.when(margin < 0, F.col("discount"))).over(per_sub)
+    )
+    return marked.groupBy("sub_category").agg(
+        F.count(F.lit(1)).alias("discount_levels"),
+        round_double(F.max(F.when(F.col("discount") == 0, margin)), 1).alias("margin_without_discount"),
+        F.first("_break_even").cast("double").alias("break_even_discount"),
+        round_double(
+            ratio(
+                F.sum(F.when(F.col("discount") >= F.col("_break_even"), F.col("_sales"))),
+                F.sum("_sales"),
+                100.0,
+            ),
+            1,
+        ).alias("revenue_share_beyond"),
+    )
+
+
 def top_products_per_year(orders: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue in each year (dated lines with a product)."""
     agg = (
@@ -794,6 +834,10 @@ def sales_discount_level_profit(spark: SparkSession, location: str) -> DataFrame
     return discount_level_profit(_orders(spark, location))
 
 
+def sales_discount_break_even(spark: SparkSession, location: str) -> DataFrame:
+    return discount_break_even(_orders(spark, location))
+
+
 def sales_top_products_per_year(spark: SparkSession, location: str) -> DataFrame:
     return top_products_per_year(_orders(spark, location))
 

@@ -367,3 +367,18 @@ def test_developer_portfolio_counts_unlabelled_listings(spark):
         None: (1, 1, 3.0, 0.0, 1, 0.0),
         "solo": (1, 1, 5.0, 1.0, 0, None),
     }
+
+
+def test_discount_break_even_is_the_lowest_losing_level(spark):
+    D = Decimal
+    rows = [
+        dict(row_id=1, sub_category="Tables", discount=D("0.00"), sales=D("100"), profit=D("20")),
+        # a replayed line counts once
+        dict(row_id=1, sub_category="Tables", discount=D("0.00"), sales=D("100"), profit=D("20")),
+        dict(row_id=2, sub_category="Tables", discount=D("0.20"), sales=D("50"), profit=D("-5")),
+        dict(row_id=3, sub_category="Tables", discount=D("0.40"), sales=D("50"), profit=D("10")),
+        dict(row_id=4, sub_category="Paper", discount=D("0.10"), sales=D("10"), profit=D("1")),
+        dict(row_id=5, sub_category="Paper", discount=None, sales=D("99"), profit=D("-99")),
+    ]
+    got = {r.sub_category: tuple(r)[1:] for r in sales.discount_break_even(orders(spark, rows)).collect()}
+    assert got == {"Tables": (3, 20.0, 0.2, 50.0), "Paper": (1, None, None, None)}
