@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelens.llm import byte_bpe, credentials
+from tablelens.llm import archives, byte_bpe, credentials, language, near_duplicates
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -23,6 +23,21 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def language_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main language and language shares of every document."""
+    return language.language_report(_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to 85 per cent or more."""
+    return near_duplicates.group_near_duplicates(_table(spark, sf_dir, "documents"), percent=85)
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the archives of all pages hold, as read back from them."""
+    return archives.archive_pages(_table(spark, sf_dir, "pages"))
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded bytes of every document."""
     return byte_bpe.round_trip_report(_table(spark, sf_dir, "documents"), rank_file())
