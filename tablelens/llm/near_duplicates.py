@@ -6,10 +6,11 @@ shingle into a random coordinate, and after as many rounds as there are coordina
 further round fills one of them for certain. Bands of coordinates give buckets in which a
 pair of the wanted similarity meets but for ``MISS_RATE``.
 
-A bucket can be huge, so its pairs are never listed. Its smallest set, the hub, is compared
-with every member. Two members that the hub doesn't join must share a shingle which the hub
-lacks, so members are dealt anew by such shingles, and the new groups get hubs of their own,
-until no group is left. No pair is lost on the way, and links are confirmed on full sets.
+A bucket can be huge, so its pairs are never listed: its most central set, the hub, is
+compared with every member, and the links found join most of a group at once. What remains
+are similar sets that no hub joins. They share one of their rarest shingles, so sets with a
+bucket in common with another are dealt to those, and only pairs that aren't connected yet
+are compared. Links are confirmed on full sets.
 
 Null or blank texts have empty sets and link with nothing. Rows without an id are kept and
 belong to no group. Repeated rows fall into one class.
@@ -30,6 +31,10 @@ from tablelens.sources.storage import storage_root
 
 MISS_RATE = 1e-6
 BAND_ROWS = 5
+# Hashed counters that tell frequent shingles from rare ones; they order work, no more.
+COUNTERS = 1 << 18
+FREQUENT = 200
+CLASS_RATIO = 1.02
 
 
 def band_count(percent: int, rows: int = BAND_ROWS) -> int:
@@ -120,84 +125,140 @@ def _needed(a: int, b: int, percent: int) -> int:
     return -(-percent * (a + b) // (100 + percent))
 
 
-def compare_with_hubs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare each member with its hub on full sets.
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """Count shingles in ``COUNTERS`` hashed counters; the driver gets one number for each."""
 
-    Returns ``hub, member, n, linked, rest``. ``rest`` lists shingles that the hub lacks: two
-    members of a hub that are similar, and not both linked to it, have one in common.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for own in batch.column("shingles").to_pylist():
+                total += np.bincount(_counter(np.frombuffer(own, np.uint64)), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["at", "n"])
+
+    counted = sets.select("shingles").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
+    found, rows = np.zeros(COUNTERS, np.int64), counted.toPandas()
+    found[rows["at"].to_numpy(np.int64)] = rows["n"]
+    return found
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % U(COUNTERS)).astype(np.int64)
+
+
+def centrality(sets: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Return ``key, central``: high for sets of shingles that many others have too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = np.log1p(counts)
         for batch in batches:
-            linked, rests, sizes = [], [], []
-            for own, hub in zip(batch.column("own").to_pylist(), batch.column("other").to_pylist()):
-                own, hub = np.frombuffer(own, np.uint64), np.frombuffer(hub, np.uint64)
-                at = np.minimum(np.searchsorted(hub, own), len(hub) - 1)
-                rest = own[hub[at] != own]
-                shared, n = len(own) - len(rest), len(own)
-                least = max(len(hub), -(-percent * n // 100))
-                spare = max(1, _needed(n, least, percent) - shared)
-                linked.append(100 * shared >= percent * (n + len(hub) - shared))
-                rests.append(rest[: max(0, len(rest) - spare + 1)].view(np.int64))
-                sizes.append(n)
-            ends = np.concatenate([[0], np.cumsum([len(r) for r in rests])])
-            flat = np.concatenate(rests) if rests else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("hub"),
-                    batch.column("member"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(linked, pa.bool_()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                ],
-                ["hub", "member", "n", "linked", "rest"],
-            )
+            sets = (np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist())
+            central = [float(weight[_counter(s)].mean()) for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(central, pa.float64())], ["key", "central"])
+
+    return sets.mapInArrow(run, "key binary, central double")
+
 
-    joined = (
-        pairs.join(sets.select(F.col("key").alias("member"), F.col("shingles").alias("own")), "member")
-        .join(sets.select(F.col("key").alias("hub"), F.col("shingles").alias("other")), "hub")
-        .select("hub", "member", "own", "other")
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs ``a, b`` whose full sets reach ``percent``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for own, other in zip(batch.column("own").to_pylist(), batch.column("other").to_pylist()):
+                own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
+                at = np.minimum(np.searchsorted(other, own), len(other) - 1)
+                shared = int((other[at] == own).sum())
+                linked.append(100 * shared >= percent * (len(own) + len(other) - shared))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    joined = pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("own")), "b").join(
+        sets.select(F.col("key").alias("a"), F.col("shingles").alias("other")), "a"
+    )
+    return joined.select("a", "b", "own", "other").mapInArrow(run, "a binary, b binary")
+
+
+def _size_class(n: np.ndarray | int) -> np.ndarray:
+    return np.floor(np.log(n) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
+
+
+def rare_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """Deal each set to its rarest shingles, where it meets every set that is similar.
+
+    Returns ``key, label, n, shingle, class, at, larger``; ``at`` is the shingle's place from
+    the rarest on. Of two similar sets' common shingles, the first one stands so early in both
+    that the rest could still hold the needed intersection. The smaller set is listed under
+    its few earliest ones, and the larger one looks there. For frequent shingles the lists
+    are kept by the smaller set's size, which tells how early the shingle must stand.
+    """
+
+    def deal(own: np.ndarray) -> list[tuple[np.ndarray, int, np.ndarray, bool]]:
+        n, count = len(own), counts[_counter(own)]
+        order = np.lexsort((own, count))[: n - -(-percent * n // 100) + 1]
+        own, frequent, at = own[order], count[order] > FREQUENT, np.arange(len(order))
+        early = at <= n - _needed(n, n, percent)
+        dealt = [(own[~frequent], -1, at[~frequent], True), (own[early & ~frequent], -1, at[early & ~frequent], False)]
+        if frequent.any():
+            dealt.append((own[early & frequent], int(_size_class(n)), at[early & frequent], False))
+            for size in range(int(_size_class(-(-percent * n // 100))), int(_size_class(n)) + 1):
+                least = max(int(CLASS_RATIO**size), 1)
+                reach = frequent & (at <= n - _needed(n, least, percent))
+                dealt.append((own[reach], size, at[reach], True))
+        return [d for d in dealt if len(d[0])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = np.frombuffer(row["shingles"], np.uint64)
+                for shingles, size, at, larger in deal(own):
+                    same = [pa.array([v] * len(at), t) for v, t in ((row["key"], pa.binary()), (row["label"], pa.binary()), (len(own), pa.int64()), (size, pa.int64()), (larger, pa.bool_()))]
+                    yield pa.RecordBatch.from_arrays(
+                        [*same, pa.array(shingles.view(np.int64)), pa.array(at)],
+                        ["key", "label", "n", "class", "larger", "shingle", "at"],
+                    )
+
+    return sets.mapInArrow(
+        run, "key binary, label binary, n long, class long, larger boolean, shingle long, at long"
     )
-    return joined.mapInArrow(run, "hub binary, member binary, n long, linked boolean, rest array<long>")
-
-
-def _pairs_with_hub(members: DataFrame, by: list[str], open_only: bool) -> DataFrame:
-    """Pair the members of each group with its smallest set; groups of one drop out."""
-    size = [F.count(F.lit(1)).alias("size"), F.min(F.struct("n", "member")).alias("least")]
-    groups = members.groupBy(*by).agg(*size, F.min("linked").alias("closed"))
-    groups = groups.where(F.col("size") > 1)
-    if open_only:
-        groups = groups.where(~F.col("closed"))
-    hubs = groups.select(*by, F.col("least.member").alias("new_hub"))
-    return (
-        members.join(hubs, by)
-        .where(F.col("member") != F.col("new_hub"))
-        .select(F.col("new_hub").alias("hub"), "member")
-        .distinct()
+
+
+def open_pairs(dealt: DataFrame, percent: int) -> DataFrame:
+    """Return the pairs ``a, b`` of ``rare_shingles`` that may be similar and aren't connected."""
+    by = ["shingle", "class"]
+    mixed = dealt.groupBy(*by).agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    dealt = dealt.join(mixed.select(*by), by, "left_semi")
+    a = dealt.where(~F.col("larger")).select(*by, *(F.col(c).alias(f"{c}_a") for c in ("key", "label", "n", "at")))
+    b = dealt.where("larger").select(*by, *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n", "at")))
+    needed = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
+    joined = a.join(b, by).where(
+        (F.col("label_a") != F.col("label_b"))
+        & ((F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("key_a") < F.col("key_b")))
+        & (100 * F.col("n_a") >= percent * F.col("n_b"))
+        & (F.col("at_a") <= F.col("n_a") - needed)
+        & (F.col("at_b") <= F.col("n_b") - needed)
     )
+    return joined.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
 def find_links(nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int, width: int) -> DataFrame:
     """Return links ``a, b`` between classes that connect all similar ones.
 
-    ``nodes`` has ``key, n, id, bands``, one row per class.
+    ``nodes`` has ``key, id, bands``, one row per class.
     """
-    placed = nodes.select(F.col("key").alias("member"), "n", F.posexplode("bands").alias("band", "bucket"))
-    placed = placed.withColumn("linked", F.lit(False))
-    pairs = _pairs_with_hub(placed, ["band", "bucket"], open_only=False).checkpoint()
-    named = pairs.select(F.col("hub").alias("key")).union(pairs.select(F.col("member").alias("key"))).distinct()
-    wanted = nodes.join(named, "key", "left_semi").select("id")
+    placed = nodes.select("key", F.posexplode("bands").alias("band", "bucket"))
+    shared = placed.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
+    placed = placed.join(shared, ["band", "bucket"]).checkpoint()
+    wanted = nodes.join(placed.select("key").distinct(), "key", "left_semi").select("id")
     sets = shingle_sets(docs, wanted, id_col, text_col, width).checkpoint()
-    tested, links = pairs, None
-    while not pairs.isEmpty():
-        compared = compare_with_hubs(pairs, sets, percent).checkpoint()
-        found = compared.where("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
-        links = found if links is None else links.union(found)
-        dealt = compared.select("hub", "member", "n", "linked", F.explode("rest").alias("shingle"))
-        pairs = _pairs_with_hub(dealt, ["hub", "shingle"], open_only=True)
-        pairs = pairs.join(tested, ["hub", "member"], "left_anti").checkpoint()
-        tested = tested.union(pairs)
-    return links if links is not None else pairs.select(F.col("hub").alias("a"), F.col("member").alias("b"))
+    counts = shingle_counts(sets)
+    placed = placed.join(centrality(sets, counts), "key")
+    hubs = placed.groupBy("band", "bucket").agg(F.max(F.struct("central", "key")).alias("hub"))
+    pairs = placed.join(hubs, ["band", "bucket"]).select(F.col("hub.key").alias("a"), F.col("key").alias("b"))
+    links = confirm(pairs.where("a != b").distinct(), sets, percent).checkpoint()
+    labels = connect(links).withColumnRenamed("node", "key")
+    labelled = sets.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    pairs = open_pairs(rare_shingles(labelled, counts, percent).checkpoint(), percent)
+    return links.union(confirm(pairs, sets, percent)).checkpoint()
 
 
 def connect(links: DataFrame) -> DataFrame:
