@@ -32,7 +32,8 @@ def held_out(id_col: Column, folds: int = 5) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
+def letters() -> np.ndarray:
+    """Whether each code point is a letter."""
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.bool_, 0x110000)
 
 
@@ -40,7 +41,7 @@ def _sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bin of the sequence around each letter, where each word begins, and its text."""
     lowered = [t.lower() for t in texts]
     codes = np.frombuffer(("\0" + "\0".join(lowered) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
-    is_letter = _letters()[codes]
+    is_letter = letters()[codes]
     held = np.where(is_letter, codes, 0).astype(np.uint64)
     at = np.flatnonzero(is_letter)
     mixed = held[at - 1] * np.uint64(0x9E3779B97F4A7C15)

@@ -245,15 +245,16 @@ def find_links(nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str, pe
 
     ``nodes`` has ``key, id, bands``, one row per class.
     """
-    placed = nodes.select("key", F.posexplode("bands").alias("band", "bucket"))
-    shared = placed.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
-    placed = placed.join(shared, ["band", "bucket"]).checkpoint()
-    wanted = nodes.join(placed.select("key").distinct(), "key", "left_semi").select("id")
+    # Ids are shorter than keys; a band's hash holds its number, so bands don't mix.
+    placed = nodes.select("id", F.explode("bands").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
+    placed = placed.join(shared, "bucket").checkpoint()
+    wanted = placed.select("id").distinct()
     sets = shingle_sets(docs, wanted, id_col, text_col, width).checkpoint()
     counts = shingle_counts(sets)
-    placed = placed.join(centrality(sets, counts), "key")
-    hubs = placed.groupBy("band", "bucket").agg(F.max(F.struct("central", "key")).alias("hub"))
-    pairs = placed.join(hubs, ["band", "bucket"]).select(F.col("hub.key").alias("a"), F.col("key").alias("b"))
+    placed = placed.join(nodes.select("id", "key"), "id").join(centrality(sets, counts), "key")
+    hubs = placed.groupBy("bucket").agg(F.max(F.struct("central", "key")).alias("hub"))
+    pairs = placed.join(hubs, "bucket").select(F.col("hub.key").alias("a"), F.col("key").alias("b"))
     links = confirm(pairs.where("a != b").distinct(), sets, percent).checkpoint()
     labels = connect(links).withColumnRenamed("node", "key")
     labelled = sets.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
