@@ -26,7 +26,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces that a worker remembers before it starts afresh; bounds its memory only.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
+# Rows encoded at a time, for the same reason.
+ROWS_AT_ONCE = 1000
 
 
 def byte_characters() -> dict[int, str]:
@@ -117,7 +119,7 @@ def encode_texts(df: DataFrame, rank_file: str, text_col: str = "text", ids_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
             ids = encoder.encode(batch.column(text_col).to_pylist())
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), ids], [*kept, ids_col])
 
