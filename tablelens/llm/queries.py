@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablelens.llm import archives, byte_bpe, credentials, language, near_duplicates
+from tablelens.llm import archives, byte_bpe, contamination, credentials, language, near_duplicates, nearest, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -23,6 +24,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their place and similarity."""
+    return contamination.find_contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
 def language_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main language and language shares of every document."""
     return language.language_report(_table(spark, sf_dir, "documents"))
@@ -43,6 +49,16 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return byte_bpe.round_trip_report(_table(spark, sf_dir, "documents"), rank_file())
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    return nearest.top_inner_products(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.toxicity_report(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
 def credential_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials in every document, the live-looking ones of a single owner marked."""
     return credentials.credential_report(_table(spark, sf_dir, "documents"))

@@ -6,8 +6,8 @@ A gated recurrent network runs over a window of words in both directions, attent
 its states, and a text's score is that of its worst window. Windows overlap by half, so each
 short passage is seen whole.
 
-Null texts and texts without letters are scored as an empty window. Without labels of both
-kinds every text gets the share of toxic labels, or 0 when there are none.
+Null texts and texts without letters get the share of toxic labels as their score, and so
+does every text when the labels aren't of both kinds; without labels it is 0.
 """
 
 from __future__ import annotations
@@ -164,10 +164,10 @@ def forward(net: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray, l
     return result
 
 
-def gradients(net: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray, length: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradient of the weighted cross-entropy by back-propagation through time."""
+def gradients(net: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray, length: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradient of the mean cross-entropy by back-propagation through time."""
     kept: dict = {}
-    error = (forward(net, inputs, first, length, kept) - toxic) * weight / weight.sum()
+    error = (forward(net, inputs, first, length, kept) - toxic) / len(toxic)
     states, heed = kept["states"], kept["heed"]
     pooled = error[:, None] * net["out"]
     pull = np.einsum("tbh,bh->tb", states, pooled)
@@ -231,7 +231,6 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 7) -> Model:
         examples.append((rows.swapaxes(0, 1).reshape(-1, INPUTS), length[best], labels))
     inputs, length, labels = (np.concatenate(parts) for parts in zip(*examples))
     first = np.arange(len(labels)) * WINDOW
-    weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     net, draw = new_network(seed), np.random.default_rng(seed)
     mean, square = ({name: np.zeros_like(w) for name, w in net.items()} for _ in range(2))
     step = 0
@@ -240,7 +239,7 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 7) -> Model:
         for part in np.array_split(draw.permutation(len(labels)), max(1, len(labels) // batch)):
             step += 1
             rows = inputs.reshape(-1, WINDOW, INPUTS)[part].reshape(-1, INPUTS)
-            found = gradients(net, rows, first[: len(part)], length[part], labels[part], weight[part])
+            found = gradients(net, rows, first[: len(part)], length[part], labels[part])
             for name, g in found.items():
                 mean[name] = 0.9 * mean[name] + 0.1 * g
                 square[name] = 0.99 * square[name] + 0.01 * g * g
@@ -269,7 +268,8 @@ def score_texts(model: Model, texts: list[str | None]) -> np.ndarray:
             part = slice(at, at + WINDOWS_AT_ONCE)
             low, high = first[part].min(), (first[part] + length[part]).max()
             np.maximum.at(worst, owner[part], forward(model.net, inputs[low:high], first[part] - low, length[part]))
-        result[start:stop] = worst
+        # A text without words has nothing to judge: it keeps the share of toxic labels.
+        result[start:stop] = np.where(np.bincount(read.text, minlength=stop - start) > 0, worst, model.share)
         start = stop
     return result
 
