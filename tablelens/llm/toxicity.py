@@ -29,6 +29,7 @@ INPUTS = 4
 TABLE_LOG2 = 18
 PRIOR_WEIGHT = 5.0
 EPOCHS = 12
+FOLDS = 8
 # Characters read, and windows scored, at a time within a task; bounds its memory only.
 CHARACTERS_AT_ONCE = 2_000_000
 WINDOWS_AT_ONCE = 4096
@@ -206,23 +207,23 @@ class Model:
 def train(texts: list[str | None], toxic: np.ndarray, seed: int = 7) -> Model:
     """Learn from labelled texts.
 
-    Evidence for a training text comes from the other half of them, so that the network sees
+    Evidence for a training text comes from the other folds, so that the network sees
     it as it will be for new texts. Each text trains by the window with the most evidence.
     """
     share = float(toxic.mean()) if len(toxic) else 0.0
     empty = np.zeros(1 << TABLE_LOG2, np.float32)
     if share in (0.0, 1.0):
         return Model(empty, empty, None, share)
-    half = np.arange(len(texts)) % 2
-    tables, parts = [], []
-    for side in (0, 1):
-        chosen = np.flatnonzero(half == side)
+    fold = np.arange(len(texts)) % FOLDS
+    parts, words, sequences = [], 0, 0
+    for chosen in (np.flatnonzero(fold == number) for number in range(min(FOLDS, len(texts)))):
         read = read_words([texts[i] for i in chosen])
-        tables.append(count_texts(read, toxic[chosen]))
-        parts.append((read, toxic[chosen]))
+        own = count_texts(read, toxic[chosen])
+        words, sequences = words + own[0], sequences + own[1]
+        parts.append((read, toxic[chosen], own))
     examples = []
-    for (read, labels), (words, sequences) in zip(parts, reversed(tables)):
-        inputs = word_inputs(read, evidence(words, share), evidence(sequences, share))
+    for read, labels, own in parts:
+        inputs = word_inputs(read, evidence(words - own[0], share), evidence(sequences - own[1], share))
         first, length, owner = windows_of(read.text, len(labels))
         strength = np.concatenate([[0], np.cumsum(np.maximum(inputs[:, :2], 0).sum(axis=1) ** 2)])
         order = np.lexsort((-(strength[first + length] - strength[first]), owner))
@@ -245,8 +246,7 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 7) -> Model:
                 square[name] = 0.99 * square[name] + 0.01 * g * g
                 move = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
                 net[name] = (net[name] - 0.01 * move).astype(np.float32)
-    words, sequences = (evidence(a + b, share) for a, b in zip(*tables))
-    return Model(words, sequences, net, share)
+    return Model(evidence(words, share), evidence(sequences, share), net, share)
 
 
 def score_texts(model: Model, texts: list[str | None]) -> np.ndarray:
