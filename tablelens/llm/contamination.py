@@ -6,8 +6,8 @@ The items' fingerprints are indexed by blocks of bits: two fingerprints that dif
 most ``RADIUS`` bits agree in one of ``RADIUS + 1`` blocks, so the index finds all of them.
 Candidates are then verified by the exact weighted similarity of their shingles.
 
-A window without a shingle of any item can't reach a similarity above 0 and gets no
-fingerprint. Null texts, blank texts and items without words match nothing. A repeated item
+A window can't reach the wanted similarity unless that share of its shingles is known from
+some item, so only such windows get a fingerprint. Null texts, blank texts and items without words match nothing. A repeated item
 is found under each of its ids, a repeated document under each of its rows.
 """
 
@@ -40,7 +40,8 @@ class ItemIndex:
     ids: np.ndarray
     shingles: list[np.ndarray]
     prints: np.ndarray
-    blocks: list[dict[int, np.ndarray]]
+    keys: np.ndarray
+    owners: np.ndarray
 
 
 @dataclass
@@ -67,10 +68,14 @@ def _pack(sums: np.ndarray) -> np.ndarray:
     return ((sums > 0).astype(np.uint64) << np.arange(BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
-def _blocks(prints: np.ndarray) -> list[np.ndarray]:
-    """The value of each block of bits, RADIUS + 1 blocks in all."""
-    cuts = np.linspace(0, BITS, RADIUS + 2).astype(int)
-    return [(prints >> U(a)) & U((1 << int(b - a)) - 1) for a, b in zip(cuts[:-1], cuts[1:])]
+_CUTS = np.linspace(0, BITS, RADIUS + 2).astype(np.uint64)
+_MASKS = (U(1) << np.diff(_CUTS)) - U(1)
+_NUMBERS = np.arange(RADIUS + 1, dtype=np.uint64) << U(32)
+
+
+def _blocks(prints: np.ndarray) -> np.ndarray:
+    """RADIUS + 1 keys per fingerprint: the number of a block of bits and its value."""
+    return ((prints[:, None] >> _CUTS[:-1]) & _MASKS) | _NUMBERS
 
 
 def _weights(benchmark: Benchmark, shingles: np.ndarray) -> np.ndarray:
@@ -91,33 +96,32 @@ def index_items(items: list[tuple[int, str | None]], width: int = 5) -> Benchmar
     benchmark = Benchmark([], shingles, np.log(1 + len(sets) / n).astype(np.float32), float(np.log(1 + len(sets))))
     for length, group in sorted(by_length.items()):
         prints = np.concatenate([_pack((_signs(s) * _weights(benchmark, s)[:, None]).sum(axis=0)[None]) for _, s in group])
-        blocks = []
-        for values in _blocks(prints):
-            blocks.append({int(v): np.flatnonzero(values == v) for v in np.unique(values)})
-        index = ItemIndex(length, min(width, length), np.array([i for i, _ in group]), [np.unique(s) for _, s in group], prints, blocks)
+        keys = _blocks(prints).ravel()
+        order = np.argsort(keys, kind="stable")
+        names, shingle_lists = np.array([i for i, _ in group]), [s for _, s in group]
+        owners = order // (RADIUS + 1)
+        index = ItemIndex(length, min(width, length), names, shingle_lists, prints, keys[order], owners)
         benchmark.by_length.append(index)
     return benchmark
 
 
 def _similarity(benchmark: Benchmark, a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sets of shingles."""
-    both = _weights(benchmark, np.intersect1d(a, b, assume_unique=True)).sum()
-    return float(both / (_weights(benchmark, a).sum() + _weights(benchmark, b).sum() - both))
+    """Weighted Jaccard similarity of two bags of shingles."""
+    (a, n_a), (b, n_b) = (np.unique(x, return_counts=True) for x in (a, b))
+    shared, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    both = (_weights(benchmark, shared) * np.minimum(n_a[at_a], n_b[at_b])).sum()
+    return float(both / ((_weights(benchmark, a) * n_a).sum() + (_weights(benchmark, b) * n_b).sum() - both))
 
 
 def _near(index: ItemIndex, prints: np.ndarray) -> Iterator[tuple[int, int]]:
     """Window and item numbers of all fingerprints within the radius."""
-    pairs = []
-    for known, values in zip(index.blocks, _blocks(prints)):
-        for value in np.unique(values):
-            items = known.get(int(value))
-            if items is not None:
-                windows = np.flatnonzero(values == value)
-                pairs.append(np.repeat(windows, len(items)) * len(index.ids) + np.tile(items, len(windows)))
-    if pairs:
-        windows, items = np.divmod(np.unique(np.concatenate(pairs)), len(index.ids))
-        close = np.bitwise_count(prints[windows] ^ index.prints[items]) <= RADIUS
-        yield from zip(windows[close].tolist(), items[close].tolist())
+    keys = _blocks(prints).ravel()
+    low, high = np.searchsorted(index.keys, keys, "left"), np.searchsorted(index.keys, keys, "right")
+    n = high - low
+    at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+    windows = np.repeat(np.arange(len(keys)) // (RADIUS + 1), n)
+    close = np.bitwise_count(prints[windows] ^ index.prints[index.owners[at]]) <= RADIUS
+    yield from set(zip(windows[close].tolist(), index.owners[at][close].tolist()))
 
 
 def find_items(benchmark: Benchmark, words: np.ndarray, least: float, width: int = 5) -> list[tuple[int, int, int, float]]:
@@ -128,6 +132,8 @@ def find_items(benchmark: Benchmark, words: np.ndarray, least: float, width: int
     for w, shingles in hashed.items():
         at = np.minimum(np.searchsorted(benchmark.shingles, shingles), len(benchmark.shingles) - 1)
         known[w] = np.flatnonzero(benchmark.shingles[at] == shingles)
+    if not any(len(hits) for hits in known.values()):
+        return []
     for index in benchmark.by_length:
         hits = known.get(index.width, ())
         # A text a little shorter than an item is one window.
@@ -135,8 +141,15 @@ def find_items(benchmark: Benchmark, words: np.ndarray, least: float, width: int
         if not len(hits) or span < 1:
             continue
         shingles = hashed[index.width]
-        starts = np.unique((hits[:, None] - np.arange(span)).ravel())
+        # Known shingles weigh less than others, so their number bounds the similarity.
+        enough = max(1, int(np.ceil(least * span - 1e-9)))
+        if len(hits) < enough:
+            continue
+        tight = np.flatnonzero(hits[enough - 1 :] - hits[: len(hits) - enough + 1] < span)
+        starts = np.unique((hits[tight][:, None] - np.arange(span - enough + 1)).ravel())
         starts = starts[(starts >= 0) & (starts + span <= len(shingles))]
+        if not len(starts):
+            continue
         for part in np.array_split(starts, -(-len(starts) // WINDOWS_AT_ONCE)):
             inside = np.unique((part[:, None] + np.arange(span)).ravel())
             signed = _signs(shingles[inside]) * _weights(benchmark, shingles[inside])[:, None]
@@ -144,7 +157,7 @@ def find_items(benchmark: Benchmark, words: np.ndarray, least: float, width: int
             first = np.searchsorted(inside, part)
             for window, item in _near(index, _pack(sums[first + span] - sums[first])):
                 start = int(part[window])
-                score = _similarity(benchmark, np.unique(shingles[start : start + span]), index.shingles[item])
+                score = _similarity(benchmark, shingles[start : start + span], index.shingles[item])
                 name = int(index.ids[item])
                 if score >= least and (name not in best or score > best[name][3]):
                     best[name] = (name, start, start + span + index.width - 1, score)
