@@ -309,3 +309,12 @@ def group_near_duplicates(
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """Keep the document with the smallest id of each group, once; rows without an id stay."""
+    dropped = group_near_duplicates(docs, id_col, **options).where(~F.col("kept")).select(id_col).distinct()
+    # Repeated rows share their id; rows without one are told apart by a number.
+    own = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
+    kept = docs.join(dropped, id_col, "left_anti").withColumn("_row", own)
+    return kept.dropDuplicates([id_col, "_row"]).select(*docs.columns)

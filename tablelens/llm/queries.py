@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import archives, byte_bpe, contamination, credentials, language, near_duplicates, nearest, toxicity
+from tablelens.llm import archives, byte_bpe, contamination, credentials, language, licenses, near_duplicates, nearest, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -34,6 +34,11 @@ def language_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.language_report(_table(spark, sf_dir, "documents"))
 
 
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices found in documents."""
+    return licenses.find_licenses(_table(spark, sf_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to 85 per cent or more."""
     return near_duplicates.group_near_duplicates(_table(spark, sf_dir, "documents"), percent=85)
