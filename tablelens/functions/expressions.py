@@ -5,10 +5,10 @@ generation. Numeric rules:
 
 * Money is summed and rounded as DECIMAL, exactly and independently of row order, and
   cast to DOUBLE last.
-* Ratios cast both sides to DOUBLE and divide with ``try_divide``: a zero or NULL divisor
-  gives NULL instead of an error.
-* Rounding a DOUBLE is half away from zero on its exact binary value: ``round(x * 10^n) /
-  10^n``. So 1.005, stored just below 1.005, rounds to 1.0.
+* Ratios divide with ``try_divide``: a zero or NULL divisor gives NULL instead of an error.
+* A ratio that is rounded is divided as DECIMAL first, so a tie such as 1.005 rounds away
+  from zero. ``round_double`` is for measures that are DOUBLE by nature, such as means of
+  ratings; it rounds their binary value.
 """
 
 from __future__ import annotations
@@ -44,22 +44,22 @@ def ratio(num: str | Column, den: str | Column, scale: float = 1.0) -> Column:
     return q * F.lit(float(scale)) if scale != 1.0 else q
 
 
-def growth_pct(current: str | Column, previous: str | Column) -> Column:
-    """Percent change ``(current - previous) / previous * 100``; NULL without a usable base.
+def exact_ratio(num: str | Column, den: str | Column, scale: int = 1) -> Column:
+    """``num * scale / den`` of exact numbers as DECIMAL with 12 places, for rounding.
 
-    The difference is taken in the operands' own type (exact for DECIMAL sums) before the
-    division, and the base keeps its sign, so recovering from a loss shows as negative.
+    NULL when ``den`` is 0 or NULL. Operands may have 22 digits before the point.
     """
-    diff = col(current) - col(previous)
-    return ratio(diff, previous, 100.0)
+    top = (col(num) * F.lit(int(scale))).cast("decimal(26,4)")
+    return F.try_divide(top, col(den).cast("decimal(26,4)"))
+
 
+def growth_pct(current: str | Column, previous: str | Column) -> Column:
+    """Percent change ``(current - previous) / previous * 100``; NULL without a usable base.
 
-def match(c: str | Column, value, ignore_case: bool = False) -> Column:
-    """Equality with a literal. ``ignore_case`` compares under a case- and trailing-space-
-    insensitive collation, which gives up Parquet filter pushdown."""
-    if ignore_case:
-        return F.collate(col(c), "UTF8_LCASE_RTRIM") == F.lit(value)
-    return col(c) == F.lit(value)
+    Exact DECIMAL, ready for rounding. The base keeps its sign, so recovering from a loss
+    shows as negative.
+    """
+    return exact_ratio(col(current) - col(previous), previous, 100)
 
 
 def any_null(cols) -> Column:
@@ -100,7 +100,7 @@ def undiscount(amount: str | Column, discount: str | Column) -> Column:
     return F.try_divide(col(amount), F.lit(1) - col(discount))
 
 
-def rate_per(parts, base: str | Column, per: float, digits: int) -> Column:
+def rate_per(parts, base: str | Column, per: int, digits: int) -> Column:
     """``round(sum(parts) / base * per, digits)``; any NULL part or a zero base gives NULL."""
     total = reduce(lambda a, b: a + b, [col(p) for p in parts])
-    return round_double(ratio(total, base, per), digits)
+    return round_money(exact_ratio(total, base, per), digits)

@@ -1,4 +1,4 @@
-"""Grouped measures: distinct counts, conditional coverage and enrichment joins."""
+"""Distinct counts, exact and by sketches."""
 
 from __future__ import annotations
 
@@ -36,36 +36,12 @@ def approx_cardinalities(
     one shuffle of compact, mergeable sketches, however many distinct values there are.
     """
     measures = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(name)
+        F.hll_sketch_estimate(
+            # Sketches ignore empty strings, so they get hashes; NULLs stay out.
+            F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), lg_config_k)
+        ).alias(name)
         for name, c in cols.items()
     ]
     if by:
         return df.groupBy(*by).agg(*measures)
     return df.agg(*measures)
-
-
-def coverage(df: DataFrame, by: Sequence[str], cond: Column, total: Column | None = None) -> DataFrame:
-    """Per group: ``total`` rows (``count(total)`` or all rows), rows meeting ``cond`` and
-    their share in percent."""
-    total_c = F.count(total) if total is not None else F.count(F.lit(1))
-    return (
-        df.groupBy(*by)
-        .agg(total_c.alias("total"), F.count_if(cond).alias("matching"))
-        .withColumn(
-            "percentage",
-            F.try_divide(F.col("matching").cast("double"), F.col("total").cast("double")) * 100.0,
-        )
-    )
-
-
-def enrich(base: DataFrame, steps: Sequence[tuple[DataFrame, Column | Sequence, str]]) -> DataFrame:
-    """Join ``base`` to several tables in turn: ``[(table, condition, how), ...]``.
-
-    No strategy is forced: Spark broadcasts a side only when its measured size is under
-    the broadcast threshold and otherwise shuffles both sides, and adaptive execution
-    splits skewed join partitions.
-    """
-    out = base
-    for table, cond, how in steps:
-        out = out.join(table, on=cond, how=how)
-    return out

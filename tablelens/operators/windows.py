@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.expressions import growth_pct, round_double
+from tablelens.functions.expressions import growth_pct, round_money
 from tablelens.sources.storage import storage_root
 
 
@@ -80,23 +80,15 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``value`` over rows of the same ``by`` with ``order_by`` up to this row's.
 
-    Rows with equal ``order_by`` share a total (a RANGE frame, not ROWS). The sum is taken
-    over per-(group, period) totals, so the window holds one row per period of a group
-    however many rows a group has; the totals are joined back to the rows.
+    Rows with equal ``order_by`` share a total (a RANGE frame, not ROWS). All rows of a group
+    meet in one task, so ``by`` must be a key with few rows each.
     """
-    per_period = df.groupBy(*by, order_by).agg(F.sum(value).alias("_period_total"))
     w = (
         Window.partitionBy(*by)
         .orderBy(order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    keys = [*by, order_by]
-    totals = per_period.select(
-        *[F.col(k).alias(f"_t{i}") for i, k in enumerate(keys)],
-        F.sum("_period_total").over(w).alias(name),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"_t{i}")) for i, k in enumerate(keys)]
-    return df.join(totals, on=cond, how="left").select(*df.columns, name)
+    return df.withColumn(name, F.sum(value).over(w))
 
 
 def period_growth(
@@ -116,7 +108,7 @@ def period_growth(
     out = agg
     for name, measure in measures.items():
         out = out.withColumn(
-            name, round_double(growth_pct(F.col(measure), F.lag(measure).over(w)), digits)
+            name, round_money(growth_pct(F.col(measure), F.lag(measure).over(w)), digits)
         )
     return out
 

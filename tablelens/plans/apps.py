@@ -268,7 +268,7 @@ def developer_portfolio(apps: DataFrame, privacy: DataFrame) -> DataFrame:
 
 def apps_without_policy(apps: DataFrame, policies: DataFrame) -> DataFrame:
     """Apps (with an id) that have no usable policy link; NULL, empty and blank are unusable."""
-    usable = policies.where(F.trim(F.col("privacy_policy_url")) != "").select("app_table_id")
+    usable = policies.where(F.col("privacy_policy_url").rlike(r"\S")).select("app_table_id")
     return (
         apps.where(F.col("id").isNotNull())
         .join(usable, apps["id"] == usable["app_table_id"], "left_anti")

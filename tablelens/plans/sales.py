@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import (
-    any_null,
+    exact_ratio,
     ratio,
     round_double,
     round_money,
@@ -33,7 +33,6 @@ from tablelens.operators.cleaning import (
 from tablelens.operators.windows import (
     period_growth,
     rank_by,
-    running_total,
     top_k,
     top_k_per_group,
 )
@@ -249,7 +248,8 @@ def ship_mode_profit(orders: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.sum("sales").alias("_sales"),
         F.sum("profit").alias("_profit"),
-        F.avg("discount").alias("_discount"),
+        F.sum("discount").alias("_discount"),
+        F.count("discount").alias("_discounted"),
     )
     return agg.select(
         "ship_mode",
@@ -258,8 +258,8 @@ def ship_mode_profit(orders: DataFrame) -> DataFrame:
         "orders",
         round_money("_sales", 2).alias("revenue"),
         round_money("_profit", 2).alias("profit"),
-        round_double(ratio("_profit", "_sales", 100.0), 1).alias("profit_margin"),
-        round_double(F.col("_discount") * F.lit(100), 1).alias("average_discount"),
+        round_money(exact_ratio("_profit", "_sales", 100), 1).alias("profit_margin"),
+        round_money(exact_ratio("_discount", "_discounted", 100), 1).alias("average_discount"),
     )
 
 
@@ -275,15 +275,15 @@ def new_products_per_year(orders: DataFrame) -> DataFrame:
     dated = orders.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull()).select(
         "product_id", order_year()
     )
-    product_years = dated.distinct()
-    first = (
-        product_years.groupBy("product_id")
-        .agg(F.min("order_year").alias("order_year"))
+    # One row per product and year, so a product's window holds a few rows.
+    first = F.min("order_year").over(Window.partitionBy("product_id"))
+    return (
+        dated.distinct()
+        .withColumn("_new", F.col("order_year") == first)
         .groupBy("order_year")
-        .agg(F.count(F.lit(1)).alias("new_products"))
+        .agg(F.count_if("_new").alias("new_products"), F.count(F.lit(1)).alias("products_sold"))
+        .where(F.col("new_products") > 0)
     )
-    sold = product_years.groupBy("order_year").agg(F.count(F.lit(1)).alias("products_sold"))
-    return first.join(sold, on="order_year").select("order_year", "new_products", "products_sold")
 
 
 def running_revenue_by_category(orders: DataFrame) -> DataFrame:
@@ -360,8 +360,8 @@ def category_statistics(
         round_money("_sales", 2).alias("revenue"),
         "no_of_orders",
         "unique_products",
-        round_double(ratio("_sales", "no_of_orders"), 2).alias("order_value"),
-        round_double(ratio("_sales", "_quantity"), 2).alias("unit_price"),
+        round_money(exact_ratio("_sales", "no_of_orders"), 2).alias("order_value"),
+        round_money(exact_ratio("_sales", "_quantity"), 2).alias("unit_price"),
     )
     if not ordered:
         return out
@@ -386,7 +386,7 @@ def _discount_measures(orders: DataFrame, keys: Sequence[Column | str], average:
         F.sum(u).alias("_undiscounted"),
     ]
     if average:
-        measures.append(F.avg("discount").alias("_avg_discount"))
+        measures += [F.sum("discount").alias("_discount"), F.count("discount").alias("_discounted")]
     return orders.groupBy(*keys).agg(*measures)
 
 
@@ -401,9 +401,9 @@ def _discount_columns(average: bool) -> list[Column]:
         F.col("_undiscounted").cast("double").alias("undiscounted_revenue"),
     ]
     if average:
-        cols.append(round_money(F.col("_avg_discount") * 100, 1).alias("average_discount"))
+        cols.append(round_money(exact_ratio("_discount", "_discounted", 100), 1).alias("average_discount"))
     cols.append(
-        round_double(ratio("_discount_value", "_undiscounted", 100.0), 1).alias(
+        round_money(exact_ratio("_discount_value", "_undiscounted", 100), 1).alias(
             "discount_percentage"
         )
     )
@@ -454,7 +454,7 @@ def margin_rank(orders: DataFrame) -> DataFrame:
         round_money("_profit", 0).alias("profit"),
         "sub_category",
         "category",
-        round_double(ratio("_profit", "_sales", 100.0), 1).alias("profit_margin"),
+        round_money(exact_ratio("_profit", "_sales", 100), 1).alias("profit_margin"),
         F.col("margin_rank").cast("int"),
     )
 
@@ -470,7 +470,7 @@ def state_profit_rank(orders: DataFrame) -> DataFrame:
         "state",
         F.col("_sales").cast("double").alias("revenue"),
         F.col("_profit").cast("double").alias("profit"),
-        round_double(ratio("_profit", "_sales", 100.0), 1).alias("profit_margin"),
+        round_money(exact_ratio("_profit", "_sales", 100), 1).alias("profit_margin"),
         F.col("region_rank").cast("int"),
     )
 
@@ -509,7 +509,7 @@ def discount_level_profit(orders: DataFrame) -> DataFrame:
         "lines",
         F.col("_sales").cast("double").alias("revenue"),
         F.col("_profit").cast("double").alias("profit"),
-        round_double(ratio("_profit", "_sales", 100.0), 1).alias("profit_margin"),
+        round_money(exact_ratio("_profit", "_sales", 100), 1).alias("profit_margin"),
         "loss_lines",
     )
 
@@ -519,7 +519,7 @@ def discount_break_even(orders: DataFrame) -> DataFrame:
     whose lines lose money in total, and how much revenue is sold at or beyond it.
 
     A level's margin is its profit over its revenue. ``break_even_discount`` is the
-    lowest level with a negative margin (NULL when every level makes money);
+    lowest level with a total loss (NULL when every level makes money);
     ``margin_without_discount`` is the margin of undiscounted lines (NULL without any);
     ``revenue_share_beyond`` is the percent of the sub-category's revenue sold at a
     discount of at least the break-even level. The per-level table has one row per
@@ -537,14 +537,14 @@ def discount_break_even(orders: DataFrame) -> DataFrame:
     margin = ratio("_profit", "_sales", 100.0)
     per_sub = Window.partitionBy("sub_category")
     marked = levels.withColumn(
-        "_break_even", F.min(F.when(margin < 0, F.col("discount"))).over(per_sub)
+        "_break_even", F.min(F.when(F.col("_profit") < 0, F.col("discount"))).over(per_sub)
     )
     return marked.groupBy("sub_category").agg(
         F.count(F.lit(1)).alias("discount_levels"),
         round_double(F.max(F.when(F.col("discount") == 0, margin)), 1).alias("margin_without_discount"),
         F.first("_break_even").cast("double").alias("break_even_discount"),
-        round_double(
-            ratio(
+        round_money(
+            exact_ratio(
                 F.sum(F.when(F.col("discount") >= F.col("_break_even"), F.col("_sales"))),
                 F.sum("_sales"),
                 100.0,
@@ -606,7 +606,7 @@ def customer_retention(orders: DataFrame) -> DataFrame:
     Only lines with a customer and a known order date count (the feed's placeholder date
     is unknown). The customer-year pairs are made distinct on the map side first, so a
     customer with millions of lines adds at most one row per year to the shuffle, and
-    the cohort join is on one row per customer. ``retention_pct`` is active customers
+    a customer's window holds one row per year. ``retention_pct`` is active customers
     over the cohort's size, in percent to two places; the cohort's own year is 100.
 
     Columns: cohort_year, order_year, years_since_first, cohort_customers,
@@ -618,9 +618,9 @@ def customer_retention(orders: DataFrame) -> DataFrame:
         .where(F.col("order_year").isNotNull())
         .distinct()
     )
-    first = active.groupBy("customer_id").agg(F.min("order_year").alias("cohort_year"))
+    first = F.min("order_year").over(Window.partitionBy("customer_id"))
     per = (
-        active.join(first, on="customer_id")
+        active.withColumn("cohort_year", first)
         .groupBy("cohort_year", "order_year")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
@@ -634,7 +634,7 @@ def customer_retention(orders: DataFrame) -> DataFrame:
         (F.col("order_year") - F.col("cohort_year")).alias("years_since_first"),
         size.alias("cohort_customers"),
         "active_customers",
-        round_double(ratio("active_customers", size, 100.0), 2).alias("retention_pct"),
+        round_money(exact_ratio("active_customers", size, 100), 2).alias("retention_pct"),
     )
 
 
@@ -642,15 +642,16 @@ def customer_concentration(orders: DataFrame, min_line_share: float = 0.01) -> D
     """Customers holding at least ``min_line_share`` of all distinct lines, with their
     line and revenue shares. Grand totals come from scalar subqueries."""
     lines = distinct_lines(orders, ["customer_id", "sales"])
-    all_lines = lines.agg(F.count(F.lit(1))).scalar()
-    all_sales = lines.agg(F.sum("sales")).scalar()
-    per = (
-        lines.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("_revenue"))
+    per = lines.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sales").alias("_revenue"),
+        # Aggregated, so that the filter below stays there and both uses share one shuffle.
+        F.count("customer_id").alias("_known"),
     )
+    all_lines = per.agg(F.sum("lines")).scalar()
+    all_sales = per.agg(F.sum("_revenue")).scalar()
     return (
-        per.select(
+        per.where(F.col("_known") > 0).select(
             "customer_id",
             "lines",
             ratio(F.col("lines"), all_lines).alias("line_share"),
@@ -706,7 +707,7 @@ def _return_rate(
     )
     return agg.withColumn(
         "return_percentage",
-        round_double(ratio("returned_orders", "total_orders", 100.0), 5),
+        round_money(exact_ratio("returned_orders", "total_orders", 100), 5),
     )
 
 

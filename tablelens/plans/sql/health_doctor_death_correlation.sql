@@ -1,6 +1,6 @@
 -- Per doctor indicator, correlation across country-years of doctors per 10,000 people with each cause-group death rate.
-WITH points AS (
-  SELECT DISTINCT d.code, d.year, m.indicator,
+WITH reported AS (
+  SELECT d.code, d.year, m.indicator,
          CAST(m.fact_value AS DOUBLE) / CAST(p.population AS DOUBLE) * 10000 AS density,
          CAST(d.acute_hepatitis + d.cirrhosis AS DOUBLE) / CAST(p.population AS DOUBLE) * 100 AS liver,
          CAST(d.cardiovascular AS DOUBLE) / CAST(p.population AS DOUBLE) * 100 AS heart,
@@ -11,6 +11,10 @@ WITH points AS (
   JOIN world_population p ON d.code = p.code AND d.year = p.year
   JOIN medical_doctors m ON d.code = m.loc_code AND d.year = m.period
   WHERE p.population > 0 AND m.fact_value IS NOT NULL
+), points AS (
+  SELECT code, year, indicator, avg(density) AS density, avg(liver) AS liver, avg(heart) AS heart,
+         avg(lung) AS lung, avg(git) AS git, avg(kidney) AS kidney
+  FROM reported GROUP BY code, year, indicator
 ), c AS (
   SELECT indicator, count(*) AS points,
          corr(density, liver) AS liver, corr(density, heart) AS heart, corr(density, lung) AS lung,

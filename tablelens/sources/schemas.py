@@ -74,9 +74,12 @@ MEDICAL_DOCTORS = _schema(
     ("fact_value", "double"),
 )
 
+ORDER_SHIPMENTS = _schema(("order_id", "string"), ("ship_date", "date"))
+
 SCHEMAS: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES,
     "order_returns": ORDER_RETURNS,
+    "order_shipments": ORDER_SHIPMENTS,
     "app_data": APP_DATA,
     "app_privacy_labels": APP_PRIVACY_LABELS,
     "app_genre": APP_GENRE,

@@ -9,13 +9,15 @@ version they were made from, so skip-if-present never serves stale rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.sources.schemas import SCHEMAS
-from tablelens.sources.storage import is_complete, source_version, storage_root
+from tablelens.sources.storage import is_complete, list_dirs, source_version, storage_root
 
 
 class SchemaMismatch(ValueError):
@@ -26,11 +28,6 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read all rows and columns of a named table; Parquet supplies the schema."""
-    return spark.read.parquet(table_path(location, name))
-
-
 def check_schema(found: T.StructType, declared: T.StructType, what: str = "table") -> None:
     """Raise ``SchemaMismatch`` unless every declared column is present with its declared type."""
     have = {f.name: f.dataType for f in found.fields}
@@ -95,12 +92,6 @@ def preview(df: DataFrame, n: int = 100, order_by: Sequence[str] | None = None)
     return df.limit(n)
 
 
-def write_version(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Store ``df`` as Parquet at ``path`` and return the stored table read back."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def stored_version(
     spark: SparkSession,
     df: DataFrame,
@@ -123,10 +114,6 @@ def stored_version(
     return spark.read.parquet(path)
 
 
-def _table_name(prefix: str, version: str) -> str:
-    return f"{prefix}_{version}"
-
-
 def ensure_bucketed(
     df: DataFrame,
     layout: str,
@@ -139,19 +126,27 @@ def ensure_bucketed(
     Equally bucketed tables join on their keys without a shuffle. The layout is stored as
     an external table under the storage root and registered in the session catalog; an
     existing layout for the same input version is only registered again, never rewritten.
+    Its folder is named for the number of buckets it was written with, which ``buckets``
+    (by default the session's shuffle partitions) sets for a new layout.
     """
     spark = df.sparkSession
     version = source_version(spark, df, f"bucketed:{layout}:{','.join(keys)}:{buckets}")
-    root = location or storage_root(spark) + "/layouts"
-    path = f"{root}/{layout}/v-{version}"
-    name = _table_name(layout, version[:12])
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = f"{location or storage_root(spark) + '/layouts'}/{layout}/v-{version}"
+    stored = [d for d in list_dirs(spark, root) if is_complete(spark, f"{root}/{d}")]
+    n = int(stored[0].removeprefix("buckets-")) if stored else buckets
+    n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, name = f"{root}/buckets-{n}", f"{layout}_{version}"
     key_list = ", ".join(f"`{k}`" for k in keys)
-    if not is_complete(spark, path):
+    if not stored:
         # Hash partitioning on the keys into n partitions matches the bucket assignment, so
-        # each task writes one bucket file instead of one per bucket it happens to hold.
+        # each task writes one bucket file instead of one per bucket it happens to hold. A
+        # NULL doesn't change a hash: real keys keep their place, and rows without a key,
+        # which could be many, are spread by a number of their own.
+        without = reduce(and_, [F.col(k).isNull() for k in keys])
         (
-            df.repartition(n, *keys)
+            df.withColumn("_spread", F.when(without, F.monotonically_increasing_id()))
+            .repartition(n, *keys, "_spread")
+            .drop("_spread")
             .write.mode("overwrite")
             .format("parquet")
             .bucketBy(n, *keys)

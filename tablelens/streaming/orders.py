@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.sources.schemas import ORDER_LINES
-from tablelens.sources.storage import is_complete, list_dirs, storage_root
+from tablelens.sources.storage import is_complete, is_folder, list_dirs, storage_root
+from tablelens.sources.tables import table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -247,9 +248,32 @@ def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def _stream_root(spark: SparkSession, job: str, folder: str, pattern: str) -> str:
-    key = xxhash.xxh64(f"{folder.rstrip('/')}|{pattern}".encode("utf-8")).hexdigest()
-    return f"{storage_root(spark)}/streams/{job}/{key}"
+class ChangedInput(ValueError):
+    """A file that a stream has read already was replaced under its name."""
+
+
+def _order_line_source(spark: SparkSession, job: str, location: str) -> tuple[str, DataFrame]:
+    """Return the job's own folder and the stream of ``order_lines`` under ``location``.
+
+    The table may be one file or a folder that gains files. A stream knows files by name,
+    so one that was replaced would be skipped without a word; that raises
+    ``ChangedInput`` instead.
+    """
+    use_rocksdb_state(spark)
+    table = table_path(location, "order_lines")
+    root = f"{storage_root(spark)}/streams/{job}/{xxhash.xxh64(table.encode()).hexdigest()}"
+    state = F.struct("length", "modificationTime").alias("state")
+    files = spark.read.format("binaryFile").load(table).select("path", state)
+    known = latest_table(spark, f"{root}/files")
+    if known is not None:
+        changed = files.join(known.withColumnRenamed("state", "before"), "path").where("state != before")
+        if not changed.isEmpty():
+            raise ChangedInput(f"{changed.first()['path']} was replaced after it was read; give new data a new name")
+    number = sum(name.startswith("v-") for name in list_dirs(spark, f"{root}/files"))
+    files.write.mode("overwrite").parquet(f"{root}/files/v-{number:012d}")
+    if is_folder(spark, table):
+        return root, order_line_stream(spark, table)
+    return root, order_line_stream(spark, location, "order_lines.parquet")
 
 
 def sales_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
@@ -258,21 +282,15 @@ def sales_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
     Progress is kept per source folder, so running again resumes: only files that
     landed since the last run are read.
     """
-    use_rocksdb_state(spark)
-    pattern = "order_lines.parquet"
-    root = _stream_root(spark, "ingest", location, pattern)
-    _run(ingest(order_line_stream(spark, location, pattern), f"{root}/table", f"{root}/checkpoint"), True)
+    root, lines = _order_line_source(spark, "ingest", location)
+    _run(ingest(lines, f"{root}/table", f"{root}/checkpoint"), True)
     return spark.read.schema(ORDER_LINES).parquet(f"{root}/table")
 
 
 def sales_stream_late_lines(spark: SparkSession, location: str) -> DataFrame:
     """Stream ``order_lines`` and route lines loaded over 30 days late to a side table."""
-    use_rocksdb_state(spark)
-    pattern = "order_lines.parquet"
-    root = _stream_root(spark, "late_lines", location, pattern)
-    query = route_late_lines(
-        order_line_stream(spark, location, pattern), f"{root}/table", f"{root}/checkpoint"
-    )
+    root, lines = _order_line_source(spark, "late_lines", location)
+    query = route_late_lines(lines, f"{root}/table", f"{root}/checkpoint")
     _run(query, True)
     return spark.read.schema(
         "row_id bigint, order_id string, order_date date, loaded_at timestamp_ntz, delay_days int"
@@ -281,11 +299,7 @@ def sales_stream_late_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def sales_stream_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Stream ``order_lines`` into the daily revenue table per region; return it."""
-    use_rocksdb_state(spark)
-    pattern = "order_lines.parquet"
-    root = _stream_root(spark, "daily_revenue", location, pattern)
-    for query in daily_revenue(
-        order_line_stream(spark, location, pattern), f"{root}/tables", f"{root}/checkpoint"
-    ):
+    root, lines = _order_line_source(spark, "daily_revenue", location)
+    for query in daily_revenue(lines, f"{root}/tables", f"{root}/checkpoint"):
         query.awaitTermination()
     return read_daily_revenue(spark, f"{root}/tables")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelens.functions.expressions import percent_label, round_double
+from tablelens.functions.expressions import exact_ratio, percent_label, round_double, round_money
 from tablelens.operators.cleaning import (
     dedup,
     duplicate_rows,
@@ -17,8 +17,9 @@ from tablelens.operators.cleaning import (
     purge_repeated_keys,
     rows_with_repeated_key,
 )
+from tablelens.operators.aggregates import approx_cardinalities
 from tablelens.operators.windows import number_rows
-from tablelens.plans import apps, health, sales
+from tablelens.plans import apps, diagnostics, health, sales
 from tablelens.sources.tables import conform
 from tests.conftest import rows_equal
 
@@ -147,7 +148,7 @@ def test_data_collected_skips_rows_with_a_null_flag(spark):
 def test_apps_without_policy_treats_blank_as_missing(spark):
     a = _apps(spark, [1, 2, 3, 4])
     policies = spark.createDataFrame(
-        [(1, "https://x"), (2, "  "), (3, None), (3, "")],
+        [(1, "https://x"), (2, " \t\n"), (3, None), (3, "")],
         "app_table_id bigint, privacy_policy_url string",
     )
     got = sorted(r.id for r in apps.apps_without_policy(a, policies).collect())
@@ -160,7 +161,13 @@ def test_percent_labels(spark):
     assert got == ["0.25%", "0%", "10%", "%", "0.001%"]
 
 
-def test_rounding_is_half_away_from_zero_on_the_binary_value(spark):
+def test_rounded_ratios_keep_exact_ties(spark):
+    df = spark.createDataFrame([(Decimal("1.0050"), 1), (Decimal("5.5"), 1000), (Decimal("-5.5"), 1000), (Decimal("1"), 0)], "a decimal(18,4), b bigint")
+    got = df.select(round_money(exact_ratio("a", "b"), 2), round_money(exact_ratio("a", "b", 100), 1)).collect()
+    assert [tuple(r) for r in got] == [(1.01, 100.5), (0.01, 0.6), (-0.01, -0.6), (None, None)]
+
+
+def test_measures_that_are_double_round_their_binary_value(spark):
     df = spark.createDataFrame([(1.005,), (0.125,), (-0.125,), (2.5,), (-2.5,)], "x double")
     got = [r[0] for r in df.select(round_double("x", 2)).collect()]
     assert got == [1.0, 0.13, -0.13, 2.5, -2.5]
@@ -382,3 +389,32 @@ def test_discount_break_even_is_the_lowest_losing_level(spark):
     ]
     got = {r.sub_category: tuple(r)[1:] for r in sales.discount_break_even(orders(spark, rows)).collect()}
     assert got == {"Tables": (3, 20.0, 0.2, 50.0), "Paper": (1, None, None, None)}
+
+
+def test_sketches_count_empty_strings(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,), ("",)], "x string")
+    assert approx_cardinalities(df, {"n": "x"}).first()["n"] == 3
+
+
+def test_margin_gap_separates_discounts_from_the_region(spark):
+    rows = [("E", "S", Decimal("0.00"), 100, 20), ("E", "S", Decimal("0.50"), 100, -10), ("W", "S", Decimal("0.00"), 100, 40)]
+    df = spark.createDataFrame(rows, "region string, sub_category string, discount decimal(4,2), sales int, profit int")
+    df = df.withColumns({c: F.col(c).cast("decimal(18,4)") for c in ("sales", "profit")})
+    got = {r["region"]: tuple(r)[3:] for r in diagnostics.region_margin_gap(df).collect()}
+    assert got["E"] == pytest.approx((5.0, 10.0, 50 / 3)) and got["W"] == pytest.approx((40.0, 30.0, 50 / 3))
+
+
+def test_joins_report_lost_and_multiplied_rows(spark):
+    a = spark.createDataFrame([("x",), ("x",), ("y",), (None,), ("z",)], "k string")
+    b = spark.createDataFrame([("x",), ("z",), ("z",), ("q",)], "j string")
+    got = {r["side"]: tuple(r)[1:] for r in diagnostics.join_balance(a, ["k"], b, ["j"]).collect()}
+    assert got == {"a": (5, 1, 1, 1), "b": (4, 0, 1, 1)}
+    empty = diagnostics.join_balance(a.limit(0), ["k"], b.limit(0), ["j"]).collect()
+    assert [tuple(r)[1:] for r in empty] == [(0, 0, 0, 0)] * 2
+
+
+def test_a_fully_discounted_level_can_lose_money(spark):
+    rows = [(1, "S", Decimal("0.00"), 100, 20), (2, "S", Decimal("1.00"), 0, -30)]
+    df = spark.createDataFrame(rows, "row_id bigint, sub_category string, discount decimal(4,2), sales int, profit int")
+    df = df.withColumns({c: F.col(c).cast("decimal(18,4)") for c in ("sales", "profit")})
+    assert sales.discount_break_even(df).first()["break_even_discount"] == 1.0
