@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from tablelens.llm.batches import small_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces that a worker remembers before it starts afresh; bounds its memory only.
-REMEMBERED_PIECES = 200_000
-# Rows encoded at a time, for the same reason.
-ROWS_AT_ONCE = 1000
+REMEMBERED_PIECES = 150_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -119,7 +119,7 @@ def encode_texts(df: DataFrame, rank_file: str, text_col: str = "text", ids_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
+        for batch in small_batches(batches):
             ids = encoder.encode(batch.column(text_col).to_pylist())
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), ids], [*kept, ids_col])
 
@@ -137,7 +137,7 @@ def decode_ids(df: DataFrame, rank_file: str, ids_col: str = "ids", bytes_col: s
     schema = StructType([f for f in df.schema.fields if f.name != bytes_col]).add(bytes_col, BinaryType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             flat, rows = _flat(batch.column(ids_col))
             data, starts = _joined(tokens, flat)
             cuts = starts[rows]
@@ -159,7 +159,7 @@ def token_offsets(df: DataFrame, rank_file: str, ids_col: str = "ids", offsets_c
     schema = schema.add(offsets_col, ArrayType(IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             flat, rows = _flat(batch.column(ids_col))
             data, starts = _joined(tokens, flat)
             character = np.cumsum((data & 0xC0) != 0x80) - 1

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.batches import small_batches
 from tablelens.llm.shingles import U, mix, shingle_hashes, word_hashes
 
 RADIUS = 15
@@ -185,7 +186,7 @@ def find_contamination(
         benchmark = index_items([(r["id"], r["text"]) for r in part.collect()])
 
         def run(batches: Iterator[pa.RecordBatch], benchmark: Benchmark | None = benchmark) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 rows = []
                 if benchmark:
                     for name, words in zip(batch.column("id").to_pylist(), _words(batch.column("text").to_pylist())):

@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.batches import small_batches
+
 UNKNOWN = "und"
 BINS_LOG2 = 16
 SMOOTHING = 0.1
 STEPS = 12
 # Characters that are scored at a time within a task; bounds its memory only.
-CHARACTERS_AT_ONCE = 4_000_000
+CHARACTERS_AT_ONCE = 1_000_000
 
 
 def held_out(id_col: Column, folds: int = 5) -> Column:
@@ -86,7 +88,7 @@ def learn_languages(docs: DataFrame, text_col: str, lang_col: str, id_col: str,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             for text, name in zip(texts, batch.column("lang").to_pylist()):
                 bins, _, _ = _sequences([text])
@@ -175,7 +177,7 @@ def identify_languages(docs: DataFrame, languages: list[str], table: np.ndarray,
         schema = schema.add(field)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             shares = _score([t or "" for t in batch.column(text_col).to_pylist()], table)
             best = shares.argmax(axis=1) if languages else np.zeros(len(shares), np.int64)
             score = shares.max(axis=1, initial=0).astype(np.float64)

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.batches import small_batches
 from tablelens.llm.shingles import U, mix, shingle_hashes, word_hashes
 from tablelens.sources.storage import storage_root
 
@@ -71,7 +72,7 @@ def sketch_texts(docs: DataFrame, id_col: str, text_col: str, bands: int, width:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.arange(bands, dtype=np.uint64)
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, keys, found = [], [], []
             for words in word_hashes(batch.column("text").to_pylist()):
                 shingles = np.unique(shingle_hashes(words, width))
@@ -104,7 +105,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str,
     """Return ``key, shingles`` (sorted) for the texts of the ids in ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [np.unique(shingle_hashes(w, width)) for w in word_hashes(batch.column("text").to_pylist())]
             sets = [s for s in sets if len(s)]
             yield pa.RecordBatch.from_arrays(
@@ -130,9 +131,9 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for own in batch.column("shingles").to_pylist():
-                total += np.bincount(_counter(np.frombuffer(own, np.uint64)), minlength=COUNTERS)
+        for batch in small_batches(batches):
+            own = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            total += np.bincount(_counter(own), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["at", "n"])
 
@@ -151,7 +152,7 @@ def centrality(sets: DataFrame, counts: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = np.log1p(counts)
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = (np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist())
             central = [float(weight[_counter(s)].mean()) for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(central, pa.float64())], ["key", "central"])
@@ -163,7 +164,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs ``a, b`` whose full sets reach ``percent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             linked = []
             for own, other in zip(batch.column("own").to_pylist(), batch.column("other").to_pylist()):
                 own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
@@ -207,7 +208,7 @@ def rare_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFram
         return [d for d in dealt if len(d[0])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row in batch.to_pylist():
                 own = np.frombuffer(row["shingles"], np.uint64)
                 for shingles, size, at, larger in deal(own):

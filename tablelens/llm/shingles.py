@@ -12,7 +12,7 @@ import numpy as np
 U = np.uint64
 MIX_A, MIX_B = U(0xBF58476D1CE4E5B9), U(0x94D049BB133111EB)
 # Bytes that are hashed at a time within a task; a longer text is a run of its own.
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 SPACES = bytes(range(9, 14))
 FOLD = bytes.maketrans(SPACES + bytes(range(65, 91)), b" " * 5 + bytes(range(97, 123)))
 _ODD = np.random.default_rng(20_240_601)

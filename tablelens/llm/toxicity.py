@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.batches import small_batches
 from tablelens.llm.language import held_out, letters
 
 WINDOW = 32
@@ -31,7 +32,7 @@ PRIOR_WEIGHT = 5.0
 EPOCHS = 12
 FOLDS = 8
 # Characters read, and windows scored, at a time within a task; bounds its memory only.
-CHARACTERS_AT_ONCE = 2_000_000
+CHARACTERS_AT_ONCE = 1_000_000
 WINDOWS_AT_ONCE = 4096
 
 
@@ -291,7 +292,7 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     model = learn_toxicity(docs, labels, id_col, text_col, label_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             score = score_texts(model, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score.astype(np.float64))], ["id", "score"])
 
