@@ -9,6 +9,8 @@ tables, which are stored once per input version and then reused.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +75,10 @@ def upper_country(apps: DataFrame) -> DataFrame:
 
 
 def clean_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Purge repeated keys from all four tables, then fill prices and upper-case countries."""
+    """Purge repeated keys from each table, then fill prices and upper-case countries."""
     out = dedup_tables(tables)
-    out["app_data"] = upper_country(fill_price(out["app_data"]))
+    if "app_data" in out:
+        out["app_data"] = upper_country(fill_price(out["app_data"]))
     return out
 
 
@@ -83,18 +86,19 @@ def raw_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     return {name: load_known(spark, location, name) for name in APP_TABLES}
 
 
-def cleaned_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+def cleaned_tables(
+    spark: SparkSession, location: str, names: Sequence[str] = APP_TABLES
+) -> dict[str, DataFrame]:
     """The cleaned app tables, stored as new versions beside (never over) the raw ones.
 
-    Each is written once per version of the raw files and read back afterwards.
+    Each is written once per version of its own raw files and read back afterwards, so a
+    job cleans the tables it asks for, and a new file of one leaves the others alone.
     """
-    raw = raw_tables(spark, location)
-    everything = raw["app_data"]
-    for name in APP_TABLES[1:]:
-        everything = everything.unionByName(raw[name], allowMissingColumns=True)
-    version = source_version(spark, everything, "app-clean-v1")
+    raw = {name: load_known(spark, location, name) for name in names}
     return {
-        name: stored_version(spark, df, f"clean_{name}", "app-clean-v1", version=version)
+        name: stored_version(
+            spark, df, f"clean_{name}", "app-clean-v1", version=source_version(spark, raw[name], "app-clean-v1")
+        )
         for name, df in clean_tables(raw).items()
     }
 
@@ -326,53 +330,53 @@ def app_rows_with_repeated_key(spark: SparkSession, location: str) -> DataFrame:
 
 
 def app_rating_by_purchases(spark: SparkSession, location: str) -> DataFrame:
-    t = cleaned_tables(spark, location)
+    t = cleaned_tables(spark, location, ["app_data", "app_privacy_labels"])
     return rating_by_purchases(t["app_data"], t["app_privacy_labels"])
 
 
 def app_rating_by_privacy(spark: SparkSession, location: str) -> DataFrame:
-    t = cleaned_tables(spark, location)
+    t = cleaned_tables(spark, location, ["app_data", "app_privacy_labels"])
     return rating_by_privacy(t["app_data"], t["app_privacy_labels"])
 
 
 def app_top_genres(spark: SparkSession, location: str) -> DataFrame:
-    t = cleaned_tables(spark, location)
+    t = cleaned_tables(spark, location, ["app_data", "app_genre"])
     return top_genres(t["app_data"], t["app_genre"])
 
 
 def app_policy_coverage(spark: SparkSession, location: str) -> DataFrame:
-    t = cleaned_tables(spark, location)
+    t = cleaned_tables(spark, location, ["app_data", "app_genre", "app_policy"])
     return policy_coverage(t["app_data"], t["app_genre"], t["app_policy"])
 
 
 def app_data_collection(spark: SparkSession, location: str) -> DataFrame:
-    t = cleaned_tables(spark, location)
+    t = cleaned_tables(spark, location, ["app_data", "app_genre", "app_privacy_labels"])
     return data_collection(t["app_data"], t["app_genre"], t["app_privacy_labels"])
 
 
 def app_rating_quantiles_by_genre(spark: SparkSession, location: str) -> DataFrame:
-    t = cleaned_tables(spark, location)
+    t = cleaned_tables(spark, location, ["app_data", "app_genre"])
     return rating_quantiles_by_genre(t["app_data"], t["app_genre"])
 
 
 def app_price_tier_ratings(spark: SparkSession, location: str) -> DataFrame:
-    return price_tier_ratings(cleaned_tables(spark, location)["app_data"])
+    return price_tier_ratings(cleaned_tables(spark, location, ["app_data"])["app_data"])
 
 
 def app_country_ratings(spark: SparkSession, location: str) -> DataFrame:
-    return country_ratings(cleaned_tables(spark, location)["app_data"])
+    return country_ratings(cleaned_tables(spark, location, ["app_data"])["app_data"])
 
 
 def app_genre_privacy_profile(spark: SparkSession, location: str) -> DataFrame:
-    t = cleaned_tables(spark, location)
+    t = cleaned_tables(spark, location, ["app_data", "app_genre", "app_privacy_labels"])
     return genre_privacy_profile(t["app_data"], t["app_genre"], t["app_privacy_labels"])
 
 
 def app_developer_portfolio(spark: SparkSession, location: str) -> DataFrame:
-    t = cleaned_tables(spark, location)
+    t = cleaned_tables(spark, location, ["app_data", "app_privacy_labels"])
     return developer_portfolio(t["app_data"], t["app_privacy_labels"])
 
 
 def app_apps_without_policy(spark: SparkSession, location: str) -> DataFrame:
-    t = cleaned_tables(spark, location)
+    t = cleaned_tables(spark, location, ["app_data", "app_policy"])
     return apps_without_policy(t["app_data"], t["app_policy"])
