@@ -24,6 +24,9 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tablelens-test-")
+    # Python workers import the library too, wherever the tests are started.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tablelens-tests")
