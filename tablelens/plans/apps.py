@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import classify, ratio
@@ -280,6 +280,34 @@ def apps_without_policy(apps: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def rating_trend(ratings: DataFrame, genres: DataFrame) -> DataFrame:
+    """Mean app rating per genre and quarter, and that of the apps rated in both quarters.
+
+    An app's latest rating in a quarter counts. Comparing ``same_apps_now`` with
+    ``same_apps_before`` leaves out newly listed apps, which shift the plain mean.
+    """
+    quarter = F.to_date(F.date_trunc("quarter", "scraped_on"))
+    known = ratings.where("app_table_id IS NOT NULL AND scraped_on IS NOT NULL AND user_rating_value IS NOT NULL")
+    latest = known.groupBy("app_table_id", quarter.alias("quarter_start")).agg(
+        F.max(F.struct("scraped_on", "user_rating_count", "user_rating_value"))["user_rating_value"].alias("now")
+    )
+    # An app has one row per quarter here.
+    per_app = Window.partitionBy("app_table_id").orderBy("quarter_start")
+    follows = F.lag("quarter_start").over(per_app) == F.add_months("quarter_start", -3)
+    latest = latest.withColumn("before", F.when(follows, F.lag("now").over(per_app)))
+    return (
+        latest.join(genres, "app_table_id")
+        .groupBy("genre_code", "quarter_start")
+        .agg(
+            F.count(F.lit(1)).alias("apps"),
+            F.avg("now").alias("avg_rating"),
+            F.count("before").alias("same_apps"),
+            F.avg("before").alias("same_apps_before"),
+            F.avg(F.when(F.col("before").isNotNull(), F.col("now"))).alias("same_apps_now"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a location holding the raw tables
 # ---------------------------------------------------------------------------------------
@@ -380,3 +408,8 @@ def app_developer_portfolio(spark: SparkSession, location: str) -> DataFrame:
 def app_apps_without_policy(spark: SparkSession, location: str) -> DataFrame:
     t = cleaned_tables(spark, location, ["app_data", "app_policy"])
     return apps_without_policy(t["app_data"], t["app_policy"])
+
+
+def app_rating_trend(spark: SparkSession, location: str) -> DataFrame:
+    genres = cleaned_tables(spark, location, ["app_genre"])["app_genre"]
+    return rating_trend(load_known(spark, location, "app_ratings"), genres)

@@ -76,6 +76,11 @@ MEDICAL_DOCTORS = _schema(
 
 ORDER_SHIPMENTS = _schema(("order_id", "string"), ("ship_date", "date"))
 
+APP_RATINGS = _schema(
+    ("app_table_id", "bigint"), ("scraped_on", "date"), ("user_rating_value", "double"),
+    ("user_rating_count", "bigint"),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES,
     "order_returns": ORDER_RETURNS,
@@ -84,6 +89,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "app_privacy_labels": APP_PRIVACY_LABELS,
     "app_genre": APP_GENRE,
     "app_policy": APP_POLICY,
+    "app_ratings": APP_RATINGS,
     "annual_deaths": ANNUAL_DEATHS,
     "world_population": WORLD_POPULATION,
     "country_continents": COUNTRY_CONTINENTS,
