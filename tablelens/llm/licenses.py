@@ -12,7 +12,7 @@ document counts once; a notice that repeats in a document is reported at its fir
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,9 +78,9 @@ def find_licenses(
     known = template_table(docs, templates).checkpoint()
     # The templates are the library's or the caller's own list, one row each.
     listed = known.groupBy("width", "size").agg(F.collect_set("value").alias("values")).collect()
-    texts = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col)).alias("text"))
-    anchored = reduce(lambda a, b: a | b, (F.contains("text", F.lit(a)) for a in anchors))
-    texts = texts.where(anchored).select("id", word_list(F.col("text")).alias("words")).checkpoint()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # One search for all anchors, without a lower-case copy of every text.
+    texts = texts.where(F.col("text").rlike(f"(?i){'|'.join(map(re.escape, anchors))}")).select("id", word_list(F.col("text")).alias("words")).checkpoint()
     hashed = [rehash("shingles", k).alias(f"h{k}") for k in range(BANDS)]
     found = None
     for row in listed:
