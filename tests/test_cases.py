@@ -418,3 +418,20 @@ def test_a_fully_discounted_level_can_lose_money(spark):
     df = spark.createDataFrame(rows, "row_id bigint, sub_category string, discount decimal(4,2), sales int, profit int")
     df = df.withColumns({c: F.col(c).cast("decimal(18,4)") for c in ("sales", "profit")})
     assert sales.discount_break_even(df).first()["break_even_discount"] == 1.0
+
+
+def test_country_panel_interpolates_population_and_takes_largest_values(spark):
+    causes = ["acute_hepatitis", "cirrhosis", "cardiovascular", "lower_respiratory", "chronic_respiratory", "digestive", "diarrheal", "chronic_kidney"]
+    deaths = spark.createDataFrame(
+        [("AAA", 2000, *range(8)), ("AAA", 2001, *range(8)), ("AAA", 2001, *[9] * 7, None), ("AAA", 2005, *range(8)), (None, 2001, *range(8))],
+        "code string, year int, " + ", ".join(f"{c} bigint" for c in causes),
+    )
+    population = spark.createDataFrame([("AAA", 2000, 100), ("AAA", 2002, 300), ("AAA", 2001, 0)], "code string, year int, population bigint")
+    continents = spark.createDataFrame([("Europe", "AAA"), ("Asia", "AAA"), (None, "AAA")], "continent_name string, country_code string")
+    doctors = spark.createDataFrame(
+        [("AAA", 2001, "Medical doctors (number)", 5.0), ("AAA", 2001, "Medical doctors (number)", 7.0)],
+        "loc_code string, period int, indicator string, fact_value double",
+    )
+    got = {r["year"]: r for r in health.country_year_panel(deaths, population, continents, doctors).collect()}
+    assert {y: (r["population"], r["population_reported"]) for y, r in got.items()} == {2000: (100.0, 1), 2001: (200.0, 0), 2005: (None, 0)}
+    assert (got[2001]["continents"], got[2001]["medical_doctors"], got[2001]["liver_deaths"], got[2001]["kidney_deaths"]) == ("Asia/Europe", 7.0, 18, 7)
