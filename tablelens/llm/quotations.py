@@ -67,15 +67,13 @@ def rebuild_conversations(
         "channel", "number", "reply_to", own_text(F.col("text")).alias("text")
     ).checkpoint()
     paths = placed.select("channel", "number", F.col("reply_to").alias("up"), F.array("number").alias("path")).checkpoint()
-    # Each pass doubles the length of the paths that are still open.
+    # Each pass doubles the length of the paths that are still open; the others rest.
     while not paths.where("up IS NOT NULL").isEmpty():
         above = paths.select("channel", F.col("number").alias("up"), F.col("up").alias("next"), F.col("path").alias("before"))
-        paths = paths.join(above, ["channel", "up"], "left").select(
-            "channel",
-            "number",
-            F.col("next").alias("up"),
-            F.when(F.col("before").isNotNull(), F.concat("before", "path")).otherwise(F.col("path")).alias("path"),
-        ).checkpoint()
+        longer = paths.where("up IS NOT NULL").join(above, ["channel", "up"]).select(
+            "channel", "number", F.col("next").alias("up"), F.concat("before", "path").alias("path")
+        )
+        paths = paths.where("up IS NULL").union(longer).checkpoint()
     return placed.join(paths.drop("up"), ["channel", "number"]).select(
         F.col("channel").alias(channel_col),
         F.col("number").alias(number_col),
