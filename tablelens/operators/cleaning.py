@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import any_null, fingerprint
 from tablelens.operators.windows import number_rows
+from tablelens.sources.storage import storage_root
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
@@ -128,6 +129,8 @@ def duplicate_rows(
     )
     renamed = dup_keys.select(*[F.col(c).alias(f"_d{i}") for i, c in enumerate(group)])
     cond = [F.col(c).eqNullSafe(F.col(f"_d{i}")) for i, c in enumerate(group)]
-    in_dups = keyed.join(renamed, on=cond, how="left_semi")
+    # Stored first: numbering reads its rows twice, once to sample their order.
+    storage_root(df.sparkSession)
+    in_dups = keyed.join(renamed, on=cond, how="left_semi").checkpoint()
     numbered = number_rows(in_dups, group, [id_col], name=rank_name)
     return numbered.where(F.col(rank_name) > 1)
