@@ -173,7 +173,8 @@ def credential_report(docs: DataFrame, **options) -> DataFrame:
     id_col = options.get("id_col", "doc_id")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     marked = F.transform(F.filter("spans", lambda s: s["live"]), lambda s: _as_live(s))
-    base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["stop"].alias("stop")))
+    names = ("start", "rank", "kind", "stop")
+    base = F.transform("spans", lambda s: F.struct(*(s[name].alias(name) for name in names)))
     return found.select(
         id_col,
         *(count(kind).alias(f"n_{kind}") for kind, *_ in KINDS),

@@ -68,7 +68,9 @@ def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def learn_languages(docs: DataFrame, text_col: str, lang_col: str, id_col: str, rows_per_language: int = 2000) -> tuple[list[str], np.ndarray]:
+def learn_languages(
+    docs: DataFrame, text_col: str, lang_col: str, id_col: str, rows_per_language: int = 2000
+) -> tuple[list[str], np.ndarray]:
     """Return the languages and a table of log-likelihoods, one row per sequence bin.
 
     Learning reads about ``rows_per_language`` documents of each language, chosen by a hash

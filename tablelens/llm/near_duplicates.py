@@ -209,14 +209,21 @@ def rare_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            for row in batch.to_pylist():
-                own = np.frombuffer(row["shingles"], np.uint64)
-                for shingles, size, at, larger in deal(own):
-                    same = [pa.array([v] * len(at), t) for v, t in ((row["key"], pa.binary()), (row["label"], pa.binary()), (len(own), pa.int64()), (size, pa.int64()), (larger, pa.bool_()))]
-                    yield pa.RecordBatch.from_arrays(
-                        [*same, pa.array(shingles.view(np.int64)), pa.array(at)],
-                        ["key", "label", "n", "class", "larger", "shingle", "at"],
-                    )
+            rows, parts, sizes = [], [], []
+            for number, own in enumerate(batch.column("shingles").to_pylist()):
+                own = np.frombuffer(own, np.uint64)
+                for part in deal(own):
+                    rows.append(np.full(len(part[0]), number))
+                    parts.append((part[0].view(np.int64), np.full(len(part[0]), part[1]), part[2], np.full(len(part[0]), part[3])))
+                    sizes.append(np.full(len(part[0]), len(own)))
+            if not rows:
+                continue
+            row = pa.array(np.concatenate(rows))
+            shingle, size, at, larger = (pa.array(np.concatenate(column)) for column in zip(*parts))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(row), batch.column("label").take(row), pa.array(np.concatenate(sizes)), size, larger, shingle, at],
+                ["key", "label", "n", "class", "larger", "shingle", "at"],
+            )
 
     return sets.mapInArrow(
         run, "key binary, label binary, n long, class long, larger boolean, shingle long, at long"

@@ -148,7 +148,9 @@ def _run_side(entering: np.ndarray, state: np.ndarray, order: range, keep: list
     return states
 
 
-def forward(net: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray, length: np.ndarray, keep: dict | None = None) -> np.ndarray:
+def forward(
+    net: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray, length: np.ndarray, keep: dict | None = None
+) -> np.ndarray:
     """Probability that each window is toxic."""
     sides = []
     for side, order in (("forward", range(WINDOW)), ("backward", range(WINDOW - 1, -1, -1))):
@@ -166,7 +168,9 @@ def forward(net: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray, l
     return result
 
 
-def gradients(net: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray, length: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
+def gradients(
+    net: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray, length: np.ndarray, toxic: np.ndarray
+) -> dict[str, np.ndarray]:
     """Gradient of the mean cross-entropy by back-propagation through time."""
     kept: dict = {}
     error = (forward(net, inputs, first, length, kept) - toxic) / len(toxic)
@@ -275,7 +279,9 @@ def score_texts(model: Model, texts: list[str | None]) -> np.ndarray:
     return result
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, sample_rows: int = 6000) -> Model:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, sample_rows: int = 6000
+) -> Model:
     """Train on about ``sample_rows`` labelled documents, chosen by a hash of their id."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
@@ -287,7 +293,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
     return train(rows["text"].tolist(), (rows["label"].to_numpy() > 0).astype(np.int64))
 
 
-def toxicity_report(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+def toxicity_report(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> DataFrame:
     """Return ``id, held_out, score, predicted`` for each document."""
     model = learn_toxicity(docs, labels, id_col, text_col, label_col)
 
