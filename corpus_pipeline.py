@@ -18,18 +18,30 @@ from tablelens.llm.queries import rank_file
 from tablelens.sources.storage import storage_root
 
 
+# Rows sent to a Python worker at a time. Texts and their shingle sets are long, and a batch
+# is held by the executor and the worker both.
+ROWS_PER_BATCH = 1000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
+    _bound_batches(spark)
     return language.keep_identified(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _bound_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark table."""
+    _bound_batches(spark)
     return contamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -40,6 +52,7 @@ def mask_live_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document's token ids, and whether they decode to its text exactly."""
+    _bound_batches(spark)
     encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), rank_file())
     exact = F.col("decoded") == F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
     return byte_bpe.decode_ids(encoded, rank_file()).select(
