@@ -1,10 +1,11 @@
-"""Find licence notices in texts by MinHash bands over overlapping windows.
+"""Find licence notices in texts by the word shingles they share with known notices.
 
-Every notice has a template. Windows with as many shingles as a template has (of five words, or all of a shorter one) slide
-over a text by at most a quarter of their length, so one of them covers a notice but for an
-eighth. Such a window's similarity to the template is 0.6 or more even where a fifth of the
-notice differs, and one of its ``BANDS`` least hashes equals the template's but for one case
-in ten thousand. Matches are verified by the share of the template's shingles found there.
+Every notice has a template. Its shingles (runs of five words, or all of a shorter notice)
+are looked up in the texts, and a stretch half as long again as the template that holds
+enough of them is a match. Case, punctuation, line breaks and comment marks don't count.
+
+Texts without any of a few words are skipped first. These anchors are derived from the
+templates so that no text without them can hold enough shingles.
 
 All work is done by DataFrame functions. Null and blank texts match nothing. A repeated
 document counts once; a notice that repeats in a document is reported at its first place.
@@ -13,6 +14,7 @@ document counts once; a notice that repeats in a document is reported at its fir
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +22,14 @@ from pyspark.sql import functions as F
 from tablelens.sources.storage import storage_root
 
 WORDS = 5
-BANDS = 10
+# Shorter words are too common in texts to be anchors, unless a notice has no others.
+ANCHOR_LENGTH = 6
+
+Templates = dict[str, str | tuple[str, ...]]
+
+
 # Notices as their licences or common practice word them.
-TEMPLATES = {
+TEMPLATES: Templates = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 file header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -35,8 +42,34 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "reserved": "All rights reserved.",
 }
-# A text that holds four fifths of a template's shingles has one of these in it.
-ANCHORS = ("licens", "permi", "rights reserved", "free of charge", "binary forms")
+
+
+def notices(templates: Templates) -> list[tuple[str, str]]:
+    """Licence and text of each notice; a licence may have one or several."""
+    return [(name, text) for name, texts in sorted(templates.items()) for text in ([texts] if isinstance(texts, str) else texts)]
+
+
+def _has(word: str, anchor: str) -> bool:
+    """Long anchors may be part of a word, short ones are whole words."""
+    return anchor in word if len(anchor) >= ANCHOR_LENGTH else anchor == word
+
+
+def anchor_words(templates: Templates, least: float) -> list[str]:
+    """Words of which every text that holds ``least`` of a notice's shingles has one."""
+    anchors: list[str] = []
+    still = []
+    for _, text in notices(templates):
+        words = re.findall("[a-z0-9]+", text.lower())
+        runs = {tuple(words[i : i + WORDS]) for i in range(max(1, len(words) - WORDS + 1))} if words else set()
+        still.append((runs, len(runs)))
+    while True:
+        # Notices that could be found by shingles without an anchor.
+        still = [({r for r in runs if not any(_has(w, a) for a in anchors[-1:] for w in r)}, size) for runs, size in still]
+        still = [(runs, size) for runs, size in still if runs and len(runs) >= least * size - 1e-9]
+        if not still:
+            return anchors
+        counts = Counter(word for runs, size in still for word in {w for r in runs for w in r})
+        anchors.append(max(counts, key=lambda w: (len(w) >= ANCHOR_LENGTH, counts[w], len(w), w)))
 
 
 def word_list(text: Column) -> Column:
@@ -49,67 +82,58 @@ def shingle_list(words: Column, width: Column | int) -> Column:
     return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, width)))
 
 
-def rehash(shingles: str, band: int) -> Column:
-    """A further hash of each shingle, one function per band."""
-    return F.transform(shingles, lambda s: F.xxhash64(s, F.lit(band)))
-
-
-def template_table(docs: DataFrame, templates: dict[str, str]) -> DataFrame:
-    """Return ``license, wanted, width, size, band, value``, one row per template and band."""
-    rows = docs.sparkSession.createDataFrame(sorted(templates.items()), "license string, text string")
+def template_table(docs: DataFrame, templates: Templates) -> DataFrame:
+    """Return ``license, wanted, width, size``, one row per notice."""
+    rows = docs.sparkSession.createDataFrame(notices(templates), "license string, text string")
     rows = rows.withColumn("words", word_list(F.col("text"))).where(F.size("words") > 0)
     rows = rows.withColumn("width", F.least(F.size("words"), F.lit(WORDS)))
     rows = rows.withColumn("wanted", F.array_distinct(shingle_list(F.col("words"), F.col("width"))))
-    rows = rows.withColumn("size", F.size("wanted"))
-    least = F.array(*(F.array_min(rehash("wanted", k)) for k in range(BANDS)))
-    return rows.select("license", "wanted", "width", "size", F.posexplode(least).alias("band", "value"))
+    return rows.select("license", "wanted", "width", F.size("wanted").alias("size"))
+
+
+def stretches(hits: Column, size: Column) -> Column:
+    """For each of ``hits``, its place and the number of different shingles from there on."""
+    span = (size + 2 * F.greatest(F.lit(1), F.floor(size / 4))).cast("int")
+
+    def stretch(hit: Column, i: Column) -> Column:
+        inside = F.filter(F.slice(hits, i + 1, span), lambda h: h["at"] < hit["at"] + span)
+        return F.struct(hit["at"].alias("at"), F.size(F.array_distinct(inside["shingle"])).alias("n"))
+
+    return F.transform(hits, stretch)
 
 
 def find_licenses(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    templates: dict[str, str] = TEMPLATES,
-    anchors: tuple[str, ...] = ANCHORS,
+    templates: Templates = TEMPLATES,
     least: float = 0.8,
 ) -> DataFrame:
     """Return ``id, license, containment, first_word`` for each notice found in a document."""
     storage_root(docs.sparkSession)
     known = template_table(docs, templates).checkpoint()
-    # The templates are the library's or the caller's own list, one row each.
-    listed = known.groupBy("width", "size").agg(F.collect_set("value").alias("values")).collect()
+    # The templates are the library's or the caller's own list, a few rows each.
+    listed = known.groupBy("width").agg(F.flatten(F.collect_set("wanted")).alias("values")).collect()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # One search for all anchors, without a lower-case copy of every text.
-    texts = texts.where(F.col("text").rlike(f"(?i){'|'.join(map(re.escape, anchors))}")).select("id", word_list(F.col("text")).alias("words")).checkpoint()
-    hashed = [rehash("shingles", k).alias(f"h{k}") for k in range(BANDS)]
-    found = None
+    anchors = "|".join(a if len(a) >= ANCHOR_LENGTH else f"(?<![a-z0-9]){a}(?![a-z0-9])" for a in anchor_words(templates, least))
+    texts = texts.where(F.col("text").rlike(f"(?i){anchors}")).select("id", word_list(F.col("text")).alias("words")).checkpoint()
+    found = texts.select("id", F.lit(0).alias("width"), F.array().cast("array<struct<at:int,shingle:bigint>>").alias("hits")).limit(0)
     for row in listed:
-        width, size, step = row["width"], row["size"], max(1, row["size"] // 4)
-        runs = texts.select("id", shingle_list(F.col("words"), width).alias("shingles")).select("id", "shingles", *hashed)
-        starts = F.sequence(F.lit(1), F.greatest(F.size("shingles") - size + step, F.lit(1)), F.lit(step))
-        windows = F.transform(
-            starts,
-            lambda i: F.struct(
-                i.alias("start"), F.array(*(F.array_min(F.slice(f"h{k}", i, size)) for k in range(BANDS))).alias("least")
-            ),
-        )
-        values = F.array(*(F.lit(v) for v in row["values"]))
-        near = F.explode(F.filter(windows, lambda w: F.arrays_overlap(w["least"], values)))
-        part = runs.select("id", "shingles", near.alias("w")).select(
-            "id",
-            "w.start",
-            F.lit(width).alias("width"),
-            F.lit(size).alias("size"),
-            F.slice("shingles", F.greatest(F.col("w.start") - step, F.lit(1)), size + 2 * step).alias("around"),
-            F.posexplode("w.least").alias("band", "value"),
-        )
-        found = part if found is None else found.union(part)
-    share = F.size(F.array_intersect("around", "wanted")) / F.col("size")
+        places = F.transform(shingle_list(F.col("words"), row["width"]), lambda s, i: F.struct((i + 1).alias("at"), s.alias("shingle")))
+        hits = F.filter(places, lambda p: p["shingle"].isin(sorted(set(row["values"]))))
+        found = found.union(texts.select("id", F.lit(row["width"]).alias("width"), hits.alias("hits")).where(F.size("hits") > 0))
+    shared = F.size(F.array_intersect("hits.shingle", "wanted")) / F.col("size")
+    own = F.filter("hits", lambda h: F.array_contains("wanted", h["shingle"]))
+    full = F.filter("places", lambda p: p["n"] / F.col("size") >= least)
     return (
-        found.join(F.broadcast(known), ["width", "size", "band", "value"])
-        .select("id", "license", "start", share.alias("containment"))
-        .where(F.col("containment") >= least)
+        found.join(F.broadcast(known), "width")
+        .where(shared >= least)
+        .select("id", "license", "size", own.alias("hits"))
+        .select("id", "license", "size", stretches(F.col("hits"), F.col("size")).alias("places"))
+        .select("id", "license", "size", full.alias("places"))
+        .where(F.size("places") > 0)
         .groupBy("id", "license")
-        .agg(F.max("containment").alias("containment"), F.min("start").alias("first_word"))
+        .agg(F.max(F.array_max("places.n") / F.col("size")).alias("containment"), F.min(F.array_min("places.at")).alias("first_word"))
         .withColumnRenamed("id", id_col)
     )
