@@ -28,20 +28,95 @@ ANCHOR_LENGTH = 6
 Templates = dict[str, str | tuple[str, ...]]
 
 
+def _gnu(name: str, version: str, short: str) -> tuple[str, ...]:
+    """Notices of one version of a GNU licence."""
+    terms = f"under the terms of the GNU {name} as published by the Free Software Foundation"
+    major = version.removesuffix(".0")
+    return (
+        f"{terms}; either version {major} of the License",
+        f"{terms}; version {major} of the License",
+        f"GNU {name} version {major}",
+        f"GNU {name} v{major}",
+        f"GNU {name} (\"{short}\") version {major}",
+        f"version {major} of the GNU {name}",
+        f"SPDX-License-Identifier: {short}-{version}",
+    )
+
+
+def _creative_commons(name: str, code: str, version: str) -> tuple[str, ...]:
+    """Notices of one version of a Creative Commons licence."""
+    return (
+        f"Creative Commons {name} {version}",
+        f"Creative Commons {name.replace('NoDerivatives', 'NoDerivs')} {version}",
+        f"Creative Commons {name} License {version}",
+        f"CC {code} {version}",
+        f"creativecommons.org/licenses/{code}/{version}",
+    )
+
+
 # Notices as their licences or common practice word them.
 TEMPLATES: Templates = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-1.1": "The Apache Software License, Version 1.1",
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"),
     "Apache-2.0 file header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
+    "Artistic-2.0": ("The Artistic License 2.0", "Artistic License, Version 2.0"),
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "governed by a BSD-style license",
+        "under the BSD License",
+    ),
+    "BSD-2-Clause": ("SPDX-License-Identifier: BSD-2-Clause", "BSD 2-Clause License"),
+    "BSD-3-Clause": (
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "BSD 3-Clause License",
+    ),
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "CC0-1.0": (
+        "CC0 1.0 Universal",
+        "creativecommons.org/publicdomain/zero/1.0",
+        "has waived all copyright and related or neighboring rights",
+        "SPDX-License-Identifier: CC0-1.0",
+    ),
+    "CDDL-1.0": ("Common Development and Distribution License, Version 1.0", "Common Development and Distribution License (CDDL) Version 1.0"),
+    "EPL-1.0": ("Eclipse Public License v1.0", "Eclipse Public License v. 1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License 1.0"),
+    "EPL-2.0": ("Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License 2.0"),
+    "GFDL": "under the terms of the GNU Free Documentation License",
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "under the ISC License",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "MIT": ("Released under the MIT License.", "under the MIT License", "The MIT License (MIT)", "MIT License Copyright (c)", "SPDX-License-Identifier: MIT"),
     "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
+        "Mozilla Public License 2.0",
+    ),
+    "OFL-1.1": "SIL Open Font License, Version 1.1",
+    "Unlicense": ("This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense"),
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
     "reserved": "All rights reserved.",
 }
+for _short, _name, _versions in (
+    ("GPL", "General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "Library General Public License", ("2.0",)),
+    ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "Affero General Public License", ("3.0",)),
+):
+    TEMPLATES |= {f"{_short}-{v}": _gnu(_name, v, _short) for v in _versions}
+for _code, _name in (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    TEMPLATES |= {f"CC-{_code}-{v}": _creative_commons(_name, _code, v) for v in ("1.0", "2.0", "2.5", "3.0", "4.0")}
 
 
 def notices(templates: Templates) -> list[tuple[str, str]]:
