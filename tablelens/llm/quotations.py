@@ -3,11 +3,12 @@
 Lines that begin with ``>`` are quotes, one level for each mark. Quoted passages are the
 lines of a quote without marks, upper case or extra white space. Their hashes are joined to
 the message that wrote the passage first, within a channel, and the message that most lines
-of the first level come from is the one replied to. All work is done by DataFrame functions.
+of the first level come from is the one replied to.
+All work is done by DataFrame functions.
 
-Messages are known by channel and number; one that repeats counts once, and one without a
-channel or number is left out. A null text has no passages. A message that quotes nothing
-known begins a conversation.
+Rows that are equal in every column count once, and every other row is a message of its
+own, also where several share a number. One without a channel is left out. A null text has
+no passages. A message that quotes nothing known or has no number begins a conversation.
 """
 
 from __future__ import annotations
@@ -31,21 +32,25 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(lines, "\n"), r"^\s+|\s+$", "")
 
 
-def passages(messages: DataFrame) -> DataFrame:
-    """Return ``channel, number, level, passage``, one row per line that isn't blank."""
-    lines = messages.select("channel", "number", F.explode(F.split("text", "\n")).alias("line"))
-    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace("line", MARKS, "")), r"\s+", " "))
-    lines = lines.select("channel", "number", quote_level(F.col("line")).alias("level"), plain.alias("plain"))
-    return lines.where("plain != ''").select("channel", "number", "level", F.xxhash64("plain").alias("passage"))
+def passages(text: Column) -> Column:
+    """Array of ``level, passage``, one for each different line that isn't blank."""
+    plain = lambda line: F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"\s+", " "))
+    lines = F.filter(F.split(text, "\n"), lambda line: plain(line) != "")
+    return F.array_distinct(
+        F.transform(lines, lambda line: F.struct(quote_level(line).alias("level"), F.xxhash64(plain(line)).alias("passage")))
+    )
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
-    """Return ``channel, number, level, source, n_lines``: whose passages a message quotes."""
-    lines = passages(messages)
-    first = lines.where("level = 0").groupBy("channel", "passage").agg(F.min("number").alias("source"))
-    quoted = lines.where("level > 0").groupBy("channel", "number", "level", "passage").agg(F.count(F.lit(1)).alias("n"))
-    linked = quoted.join(first, ["channel", "passage"]).where("source < number")
-    return linked.groupBy("channel", "number", "level", "source").agg(F.sum("n").alias("n_lines"))
+    """Return ``channel, message, source, reply_to``: the message that each one replies to."""
+    lines = messages.select("channel", "message", "number", F.explode("lines").alias("line")).select(
+        "channel", "message", "number", "line.level", "line.passage"
+    )
+    first = lines.where("level = 0").groupBy("channel", "passage").agg(F.min(F.struct("number", "message")).alias("first"))
+    linked = lines.where("level = 1").join(first, ["channel", "passage"]).where("first.number < number")
+    counted = linked.groupBy("channel", "message", "first").agg(F.count(F.lit(1)).alias("n"))
+    best = counted.groupBy("channel", "message").agg(F.max(F.struct("n", "first"))["first"].alias("best"))
+    return best.select("channel", "message", F.col("best.message").alias("source"), F.col("best.number").alias("reply_to"))
 
 
 def rebuild_conversations(
@@ -55,30 +60,40 @@ def rebuild_conversations(
 
     ``path`` lists the numbers from the conversation's first message to this one. Ordering by
     it puts replies below the message they answer; ``depth`` counts the answers in between.
+    ``message`` tells messages of a channel apart that share a number, and ``source`` is the
+    ``message`` replied to.
     """
     storage_root(messages.sparkSession)
-    known = messages.select(
-        F.col(channel_col).alias("channel"), F.col(number_col).alias("number"), F.col(text_col).alias("text")
-    ).where("channel IS NOT NULL AND number IS NOT NULL")
-    known = known.groupBy("channel", "number").agg(F.min("text").alias("text"))
-    parents = link_quotes(known).where("level = 1").groupBy("channel", "number")
-    parents = parents.agg(F.max(F.struct("n_lines", "source"))["source"].alias("reply_to"))
-    placed = known.join(parents, ["channel", "number"], "left").select(
-        "channel", "number", "reply_to", own_text(F.col("text")).alias("text")
+    # Hashes pass over nulls, so which columns are null is hashed too.
+    key = F.xxhash64(*messages.columns, *(F.col(c).isNull() for c in messages.columns))
+    known = (
+        messages.dropDuplicates()
+        .select(
+            F.col(channel_col).alias("channel"), key.alias("message"), F.col(number_col).alias("number"), F.col(text_col).alias("text")
+        )
+        .where("channel IS NOT NULL")
+        .withColumn("lines", passages(F.col("text")))
+        .checkpoint()
+    )
+    parents = link_quotes(known.where("number IS NOT NULL").drop("text"))
+    placed = known.join(parents, ["channel", "message"], "left").select(
+        "channel", "message", "number", "source", "reply_to", own_text(F.col("text")).alias("text")
     ).checkpoint()
-    paths = placed.select("channel", "number", F.col("reply_to").alias("up"), F.array("number").alias("path")).checkpoint()
+    paths = placed.select("channel", "message", F.col("source").alias("up"), F.array("number").alias("path")).checkpoint()
     # Each pass doubles the length of the paths that are still open; the others rest.
     while not paths.where("up IS NOT NULL").isEmpty():
-        above = paths.select("channel", F.col("number").alias("up"), F.col("up").alias("next"), F.col("path").alias("before"))
+        above = paths.select("channel", F.col("message").alias("up"), F.col("up").alias("next"), F.col("path").alias("before"))
         longer = paths.where("up IS NOT NULL").join(above, ["channel", "up"]).select(
-            "channel", "number", F.col("next").alias("up"), F.concat("before", "path").alias("path")
+            "channel", "message", F.col("next").alias("up"), F.concat("before", "path").alias("path")
         )
         paths = paths.where("up IS NULL").union(longer).checkpoint()
-    return placed.join(paths.drop("up"), ["channel", "number"]).select(
+    return placed.join(paths.drop("up"), ["channel", "message"]).select(
         F.col("channel").alias(channel_col),
         F.col("number").alias(number_col),
         "reply_to",
         (F.size("path") - 1).alias("depth"),
         "path",
         F.col("text").alias(text_col),
+        "message",
+        "source",
     )

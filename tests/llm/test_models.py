@@ -51,6 +51,17 @@ def test_conversations_follow_quotes(spark):
     }
 
 
+def test_messages_that_share_a_number_or_have_none_are_kept(spark):
+    # Made-up mails.
+    mails = [("list", 1, "One"), ("list", 1, "Two"), ("list", 1, "Two"), ("list", 1, None), ("list", None, "> One\nLate"), ("list", 2, "> Two\nYes")]
+    found = quotations.rebuild_conversations(spark.createDataFrame(mails, "conv_id string, turn long, text string")).collect()
+    assert sorted((r["turn"] or 0, r["text"] or "", r["path"]) for r in found) == [
+        (0, "Late", [None]), (1, "", [1]), (1, "One", [1]), (1, "Two", [1]), (2, "Yes", [1, 2])
+    ]
+    by_text = {r["text"]: r for r in found}
+    assert by_text["Yes"]["source"] == by_text["Two"]["message"] and len({r["message"] for r in found}) == 5
+
+
 def test_network_gradients():
     net = {name: w.astype(np.float64) for name, w in toxicity.new_network().items()}
     inputs = np.random.default_rng(0).normal(size=(70, toxicity.INPUTS))
