@@ -1,9 +1,10 @@
 """Rebuild conversations from messages that quote each other.
 
 Lines that begin with ``>`` are quotes, one level for each mark. Quoted passages are the
-lines of a quote without marks, upper case or extra white space. Their hashes are joined to
-the message that wrote the passage first, within a channel, and the message that most lines
-of the first level come from is the one replied to.
+lines of a quote without marks, upper case or extra white space. A message replies to the
+earlier one of its channel that wrote a passage of its first level and has the most of its
+quoted lines, each one level higher; of several such messages the latest counts. Where
+nobody wrote a passage of the first level, the next deeper level that is known decides.
 All work is done by DataFrame functions.
 
 Rows that are equal in every column count once, and every other row is a message of its
@@ -13,7 +14,7 @@ no passages. A message that quotes nothing known or has no number begins a conve
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.sources.storage import storage_root
@@ -41,16 +42,90 @@ def passages(text: Column) -> Column:
     )
 
 
-def link_quotes(messages: DataFrame) -> DataFrame:
-    """Return ``channel, message, source, reply_to``: the message that each one replies to."""
+def line_keys(lines: Column | str, above: Column | int = 0) -> Column:
+    """One hash for each line and its level, counted from ``above``."""
+    return F.transform(lines, lambda line: F.xxhash64((line["level"] - above).cast("int"), line["passage"]))
+
+
+def wanted_lines(messages: DataFrame) -> DataFrame:
+    """Return ``channel, message, number, own, wanted`` for messages that quote a known one.
+
+    ``wanted`` are the lines that the quoted message should have, ``own`` those of them that it
+    should have written itself.
+    """
     lines = messages.select("channel", "message", "number", F.explode("lines").alias("line")).select(
         "channel", "message", "number", "line.level", "line.passage"
     )
-    first = lines.where("level = 0").groupBy("channel", "passage").agg(F.min(F.struct("number", "message")).alias("first"))
-    linked = lines.where("level = 1").join(first, ["channel", "passage"]).where("first.number < number")
-    counted = linked.groupBy("channel", "message", "first").agg(F.count(F.lit(1)).alias("n"))
-    best = counted.groupBy("channel", "message").agg(F.max(F.struct("n", "first"))["first"].alias("best"))
-    return best.select("channel", "message", F.col("best.message").alias("source"), F.col("best.number").alias("reply_to"))
+    first = lines.where("level = 0").groupBy("channel", "passage").agg(F.min("number").alias("first"))
+    known = lines.where("level > 0").join(first, ["channel", "passage"]).where("first < number")
+    nearest = known.groupBy("channel", "message").agg(F.min("level").alias("nearest"))
+    at = lambda lines: line_keys(lines, F.col("nearest"))
+    return messages.join(nearest, ["channel", "message"]).select(
+        "channel",
+        "message",
+        "number",
+        at(F.filter("lines", lambda line: line["level"] == F.col("nearest"))).alias("own"),
+        at(F.filter("lines", lambda line: line["level"] >= F.col("nearest"))).alias("wanted"),
+    )
+
+
+def best_sources(pairs: DataFrame, wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """Return ``channel, message, best``: the source with most of the wanted lines, then the latest."""
+    sources = held.select("channel", F.col("message").alias("source"), F.col("number").alias("at"), "keys", "written")
+    shared = F.size(F.array_intersect("wanted", "keys"))
+    return (
+        pairs.join(wanted, ["channel", "message"])
+        .join(sources, ["channel", "source"])
+        .where(F.arrays_overlap("own", "written"))
+        .groupBy("channel", "message")
+        .agg(F.max(F.struct(shared.alias("n"), "at", "source")).alias("best"))
+    )
+
+
+def link_quotes(messages: DataFrame) -> DataFrame:
+    """Return ``channel, message, source, reply_to``: the message that each one replies to.
+
+    ``messages`` has ``channel, message, number, lines``. The latest holders of each wanted line are
+    compared first. One that has all lines, and is no older than the latest holder of any
+    line, can't be beaten. For the other messages a better source has at least as many
+    lines as the best so far, so it has one of the rarest lines, and only their holders are
+    compared.
+    """
+    written = F.filter("lines", lambda line: line["level"] == 0)
+    held = messages.select("channel", "message", "number", line_keys("lines").alias("keys"), line_keys(written).alias("written"))
+    wanted = wanted_lines(messages).checkpoint()
+    holders = held.select("channel", F.explode("keys").alias("key"), "number", "message")
+    asked = wanted.select("channel", F.explode("wanted").alias("key"), "number", "message")
+    # Of equal numbers the asking rows come first, so they see earlier holders only.
+    before = Window.partitionBy("channel", "key").orderBy("number", "holds").rowsBetween(Window.unboundedPreceding, 0)
+    holder = F.when(F.col("holds"), F.struct("number", "message"))
+    latest = (
+        asked.withColumn("holds", F.lit(False))
+        .union(holders.withColumn("holds", F.lit(True)))
+        .select("*", F.max(holder).over(before).alias("latest"), F.count(holder).over(before).alias("n"))
+        .where("NOT holds AND latest IS NOT NULL")
+        .groupBy("channel", "message")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("n", "key"))).alias("rarest"),
+            F.min("latest.number").alias("bound"),
+            F.collect_set("latest.message").alias("sources"),
+        )
+        .checkpoint()
+    )
+    pairs = latest.select("channel", "message", F.explode("sources").alias("source"))
+    found = latest.join(best_sources(pairs, wanted, held), ["channel", "message"]).checkpoint()
+    settled = (F.col("best.n") == F.size("rarest")) & (F.col("best.at") >= F.col("bound"))
+    rare = F.slice("rarest", F.lit(1), F.size("rarest") - F.col("best.n") + 1)
+    others = found.where(~settled).select("channel", "message", F.explode(rare["key"]).alias("key"))
+    others = others.join(wanted.select("channel", "message", F.col("number").alias("asked")), ["channel", "message"])
+    pairs = (
+        others.join(holders.withColumnRenamed("message", "source"), ["channel", "key"])
+        .where("number < asked")
+        .select("channel", "message", "source")
+        .distinct()
+    )
+    best = found.where(settled).select("channel", "message", "best").union(best_sources(pairs, wanted, held))
+    return best.select("channel", "message", "best.source", F.col("best.at").alias("reply_to"))
 
 
 def rebuild_conversations(

@@ -62,6 +62,23 @@ def test_messages_that_share_a_number_or_have_none_are_kept(spark):
     assert by_text["Yes"]["source"] == by_text["Two"]["message"] and len({r["message"] for r in found}) == 5
 
 
+def test_repeated_answers_and_missing_messages(spark):
+    # Made-up mails.
+    mails = [
+        (1, "Tea?"),
+        (2, "Yes\n> Tea?"),
+        (3, "Cake?"),
+        (4, "Yes\n> Cake?"),
+        (5, "Good\n> Yes"),
+        (6, "Fine\n> Yes\n> > Tea?"),
+        (7, "Sure\n> Lost words\n> > Cake?"),
+        (8, "Both\n> Good\n> Tea?\n> Cake?"),
+    ]
+    table = spark.createDataFrame([("list", *m) for m in mails], "conv_id string, turn long, text string")
+    found = {r["turn"]: r["reply_to"] for r in quotations.rebuild_conversations(table).collect()}
+    assert found == {1: None, 2: 1, 3: None, 4: 3, 5: 4, 6: 2, 7: 3, 8: 5}
+
+
 def test_network_gradients():
     net = {name: w.astype(np.float64) for name, w in toxicity.new_network().items()}
     inputs = np.random.default_rng(0).normal(size=(70, toxicity.INPUTS))
