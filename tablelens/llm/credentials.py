@@ -2,8 +2,9 @@
 
 Three patterns give the candidates. Their values are then counted over the whole corpus
 by distinct owners and repositories: a value that many owners publish is an example from
-a manual or a test fixture, while one that a single owner holds and that looks random is
-probably live. All work is done by DataFrame functions.
+a manual or a test fixture, and so is one that a few owners have copied into many
+repositories. Every other value is probably live, but for short ones that are plain words or
+placeholders. All work is done by DataFrame functions.
 
 Null texts count as empty. A repeated row gets its own result. Rows with a null owner
 count as one further owner.
@@ -28,6 +29,11 @@ KINDS = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 LIVE = "live"
+# Shorter values may be words, and parts of other words.
+SHORT = 16
+PLACEHOLDERS = (
+    r"(?i)^(.)\1*$|example|sample|dummy|placeholder|change_?-?me|replace_?-?me|redacted|^your|^my_|^(test|default)[0-9]*$"
+)
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
@@ -92,19 +98,19 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repo
     return rows.select("row", "id", "owner", "repo"), spans
 
 
-def looks_random(value: Column) -> Column:
-    """True for values of 16 or more characters with digits, letters and 8 distinct characters."""
-    return (
-        (F.length(value) >= 16)
-        & value.rlike("[0-9]")
-        & value.rlike("[A-Za-z]")
-        & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
-    )
+def is_filler(value: Column) -> Column:
+    """True for short values that are a placeholder, or a word as it is usually written."""
+    written = value.rlike("^([A-Z]?[a-z]+|[A-Z]+)[.]?$")
+    spoken = value.rlike("(?i)[aeiouy]") & ~value.rlike("(?i)[bcdfghjklmnpqrstvwxz]{5}")
+    return (F.length(value) < SHORT) & (value.rlike(PLACEHOLDERS) | (written & spoken))
 
 
-def judge_ownership(spans: DataFrame, example_owners: int = 3) -> DataFrame:
+def judge_ownership(spans: DataFrame, example_owners: int = 3, example_repos: int = 5) -> DataFrame:
     """Add ``n_owners``, ``n_repos`` and ``live`` to candidate spans.
 
+    A value is an example if ``example_owners`` have it, or if more than one owner has it in
+    ``example_repos`` repositories; a single owner may use its own in any number of them.
+
     Values are counted by hash, first per owner and repository, so a value that a third
     of all rows share shrinks before it is shuffled.
     """
@@ -118,9 +124,8 @@ def judge_ownership(spans: DataFrame, example_owners: int = 3) -> DataFrame:
             (F.count_distinct("repo") + F.max(F.col("repo").isNull().cast("int"))).alias("n_repos"),
         )
     )
-    return keyed.join(owners, "value_hash").withColumn(
-        "live", (F.col("n_owners") < example_owners) & looks_random(F.col("value"))
-    )
+    spread = (F.col("n_owners") >= example_owners) | ((F.col("n_owners") > 1) & (F.col("n_repos") >= example_repos))
+    return keyed.join(owners, "value_hash").withColumn("live", ~spread & ~is_filler(F.col("value")))
 
 
 def scan_credentials(
@@ -130,6 +135,7 @@ def scan_credentials(
     owner_col: str = "source",
     repo_col: str = "source",
     example_owners: int = 3,
+    example_repos: int = 5,
 ) -> DataFrame:
     """Return one row per document with its candidate spans and their standing.
 
@@ -139,7 +145,7 @@ def scan_credentials(
     """
     rows, spans = candidates(docs, id_col, text_col, owner_col, repo_col)
     per_row = (
-        judge_ownership(spans, example_owners)
+        judge_ownership(spans, example_owners, example_repos)
         .groupBy("row")
         .agg(
             F.sort_array(
@@ -197,7 +203,8 @@ def mask_credentials(docs: DataFrame, mask: str = "[credential]", **options) ->
     """Return the documents with each live credential's value replaced by ``mask``.
 
     Documents are matched by id; those that share an id, or have none, are cleaned of each
-    other's values too. Columns stay as they are.
+    other's values too. Short values are replaced only where they aren't part of a longer word
+    or number. Columns stay as they are.
     """
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
     live = (
@@ -210,9 +217,16 @@ def mask_credentials(docs: DataFrame, mask: str = "[credential]", **options) ->
         F.reverse(F.sort_array(F.transform("_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))))),
         lambda s: s["v"],
     )
+    escaped = mask.replace("\\", "\\\\").replace("$", "\\$")
+    alone = lambda v: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), v, F.lit(r"\E(?![A-Za-z0-9])"))
+
+    def replace(text: Column, value: Column) -> Column:
+        short = F.regexp_replace(text, alone(value), F.lit(escaped))
+        return F.when(F.length(value) < SHORT, short).otherwise(F.replace(text, value, F.lit(mask)))
+
     clean = F.when(
         F.col("_values").isNotNull(),
-        F.aggregate(longest_first, F.col(text_col), lambda t, v: F.replace(t, v, F.lit(mask))),
+        F.aggregate(longest_first, F.col(text_col), replace),
     ).otherwise(F.col(text_col))
     return (
         docs.join(live, F.col(id_col).eqNullSafe(F.col("_id")), "left")
