@@ -2,9 +2,9 @@
 
 For each length that an item has, windows of that many words slide over a text. A window's
 fingerprint is a 64-bit SimHash of its word shingles, weighted by how few items have them.
-The items' fingerprints are indexed by blocks of bits: two fingerprints that differ in at
-most ``RADIUS`` bits agree in one of ``RADIUS + 1`` blocks, so the index finds all of them.
-Candidates are then verified by the exact weighted similarity of their shingles.
+It is compared with those of all items of that length, and items whose fingerprints differ in
+at most ``RADIUS`` bits are candidates. At a similarity of 0.8 fewer than one pair in a
+thousand differs in more. Candidates are then verified by the exact weighted similarity of their shingles.
 
 A window can't reach the wanted similarity unless that share of its shingles is known from
 some item, so only such windows get a fingerprint. Null texts, blank texts and items without words match nothing. A repeated item
@@ -24,25 +24,25 @@ from pyspark.sql import functions as F
 from tablelens.llm.batches import small_batches
 from tablelens.llm.shingles import U, mix, shingle_hashes, word_hashes
 
-RADIUS = 15
+RADIUS = 21
 BITS = 64
 # Items searched for in one pass over the texts; a larger benchmark takes several passes.
 ITEMS_AT_ONCE = 20_000
 # Windows fingerprinted at a time within a task.
 WINDOWS_AT_ONCE = 4096
+# Pairs of fingerprints compared at a time.
+PAIRS_AT_ONCE = 1 << 20
 
 
 @dataclass
 class ItemIndex:
-    """Items of one length in words, with their fingerprints in blocks."""
+    """Items of one length in words, with their fingerprints."""
 
     length: int
     width: int
     ids: np.ndarray
     shingles: list[np.ndarray]
     prints: np.ndarray
-    keys: np.ndarray
-    owners: np.ndarray
 
 
 @dataclass
@@ -69,16 +69,6 @@ def _pack(sums: np.ndarray) -> np.ndarray:
     return ((sums > 0).astype(np.uint64) << np.arange(BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
-_CUTS = np.linspace(0, BITS, RADIUS + 2).astype(np.uint64)
-_MASKS = (U(1) << np.diff(_CUTS)) - U(1)
-_NUMBERS = np.arange(RADIUS + 1, dtype=np.uint64) << U(32)
-
-
-def _blocks(prints: np.ndarray) -> np.ndarray:
-    """RADIUS + 1 keys per fingerprint: the number of a block of bits and its value."""
-    return ((prints[:, None] >> _CUTS[:-1]) & _MASKS) | _NUMBERS
-
-
 def _weights(benchmark: Benchmark, shingles: np.ndarray) -> np.ndarray:
     at = np.minimum(np.searchsorted(benchmark.shingles, shingles), len(benchmark.shingles) - 1)
     return np.where(benchmark.shingles[at] == shingles, benchmark.weights[at], benchmark.default)
@@ -97,12 +87,8 @@ def index_items(items: list[tuple[int, str | None]], width: int = 5) -> Benchmar
     benchmark = Benchmark([], shingles, np.log(1 + len(sets) / n).astype(np.float32), float(np.log(1 + len(sets))))
     for length, group in sorted(by_length.items()):
         prints = np.concatenate([_pack((_signs(s) * _weights(benchmark, s)[:, None]).sum(axis=0)[None]) for _, s in group])
-        keys = _blocks(prints).ravel()
-        order = np.argsort(keys, kind="stable")
         names, shingle_lists = np.array([i for i, _ in group]), [s for _, s in group]
-        owners = order // (RADIUS + 1)
-        index = ItemIndex(length, min(width, length), names, shingle_lists, prints, keys[order], owners)
-        benchmark.by_length.append(index)
+        benchmark.by_length.append(ItemIndex(length, min(width, length), names, shingle_lists, prints))
     return benchmark
 
 
@@ -116,13 +102,11 @@ def _similarity(benchmark: Benchmark, a: np.ndarray, b: np.ndarray) -> float:
 
 def _near(index: ItemIndex, prints: np.ndarray) -> Iterator[tuple[int, int]]:
     """Window and item numbers of all fingerprints within the radius."""
-    keys = _blocks(prints).ravel()
-    low, high = np.searchsorted(index.keys, keys, "left"), np.searchsorted(index.keys, keys, "right")
-    n = high - low
-    at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-    windows = np.repeat(np.arange(len(keys)) // (RADIUS + 1), n)
-    close = np.bitwise_count(prints[windows] ^ index.prints[index.owners[at]]) <= RADIUS
-    yield from set(zip(windows[close].tolist(), index.owners[at][close].tolist()))
+    step = max(1, PAIRS_AT_ONCE // len(index.prints))
+    for first in range(0, len(prints), step):
+        apart = np.bitwise_count(prints[first : first + step, None] ^ index.prints)
+        windows, items = np.nonzero(apart <= RADIUS)
+        yield from zip((windows + first).tolist(), items.tolist())
 
 
 def find_items(benchmark: Benchmark, words: np.ndarray, least: float, width: int = 5) -> list[tuple[int, int, int, float]]:
