@@ -10,7 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import archives, byte_bpe, contamination, credentials, language, licenses, near_duplicates, nearest, toxicity
+from tablelens.llm import (
+    alignment,
+    archives,
+    byte_bpe,
+    contamination,
+    credentials,
+    language,
+    licenses,
+    near_duplicates,
+    nearest,
+    packing,
+    toxicity,
+)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -19,9 +31,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file() -> str:
-    """The multilingual rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    """The multilingual rank file."""
+    return tokenizer_file(RANK_FILE)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,3 +84,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def credential_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials in every document, the live-looking ones of a single owner marked."""
     return credentials.credential_report(_table(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document lies when all are packed into sequences of 4096 tokens."""
+    return packing.packing_report(_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary meet in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.alignment_report(_table(spark, sf_dir, "documents"), *files)
