@@ -41,8 +41,8 @@ from tablelens.sources.storage import storage_root
 WORD_START = re.compile(r"(?<=\S)(?= )")
 # Words that a worker remembers before it starts afresh, and the text of a chunk in bytes, whose
 # last document may be longer. Both bound memory only.
-REMEMBERED_WORDS = 500_000
-CHUNK_BYTES = 6_000_000
+REMEMBERED_WORDS = 250_000
+CHUNK_BYTES = 2_000_000
 
 
 class TokenPair:
