@@ -53,6 +53,14 @@ def exact_ratio(num: str | Column, den: str | Column, scale: int = 1) -> Column:
     return F.try_divide(top, col(den).cast("decimal(26,4)"))
 
 
+def ranking_ratio(num: str | Column, den: str | Column) -> Column:
+    """``num / den`` of exact numbers as DECIMAL with 16 places, so that equal ratios rank equally.
+
+    As DOUBLEs, 0.1 / 0.3 and 0.3 / 0.9 differ. Operands may have 18 digits before the point.
+    """
+    return F.try_divide(col(num).cast("decimal(22,4)"), col(den).cast("decimal(22,4)"))
+
+
 def growth_pct(current: str | Column, previous: str | Column) -> Column:
     """Percent change ``(current - previous) / previous * 100``; NULL without a usable base.
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import (
     exact_ratio,
+    ranking_ratio,
     ratio,
-    round_double,
     round_money,
     undiscount,
 )
@@ -449,7 +449,7 @@ def margin_rank(orders: DataFrame) -> DataFrame:
     agg = orders.groupBy("category", "sub_category").agg(
         F.sum("profit").alias("_profit"), F.sum("sales").alias("_sales")
     )
-    ranked = rank_by(agg, ratio("_profit", "_sales"), name="margin_rank")
+    ranked = rank_by(agg, ranking_ratio("_profit", "_sales"), name="margin_rank")
     return ranked.select(
         round_money("_profit", 0).alias("profit"),
         "sub_category",
@@ -464,7 +464,7 @@ def state_profit_rank(orders: DataFrame) -> DataFrame:
     agg = orders.groupBy("region", "state").agg(
         F.sum("sales").alias("_sales"), F.sum("profit").alias("_profit")
     )
-    ranked = rank_by(agg, ratio("_profit", "_sales"), by=["region"], name="region_rank")
+    ranked = rank_by(agg, ranking_ratio("_profit", "_sales"), by=["region"], name="region_rank")
     return ranked.select(
         "region",
         "state",
@@ -534,14 +534,14 @@ def discount_break_even(orders: DataFrame) -> DataFrame:
     levels = lines.groupBy("sub_category", "discount").agg(
         F.sum("sales").alias("_sales"), F.sum("profit").alias("_profit")
     )
-    margin = ratio("_profit", "_sales", 100.0)
+    margin = exact_ratio("_profit", "_sales", 100)
     per_sub = Window.partitionBy("sub_category")
     marked = levels.withColumn(
         "_break_even", F.min(F.when(F.col("_profit") < 0, F.col("discount"))).over(per_sub)
     )
     return marked.groupBy("sub_category").agg(
         F.count(F.lit(1)).alias("discount_levels"),
-        round_double(F.max(F.when(F.col("discount") == 0, margin)), 1).alias("margin_without_discount"),
+        round_money(F.max(F.when(F.col("discount") == 0, margin)), 1).alias("margin_without_discount"),
         F.first("_break_even").cast("double").alias("break_even_discount"),
         round_money(
             exact_ratio(

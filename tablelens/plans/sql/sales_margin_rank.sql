@@ -5,5 +5,5 @@ WITH g AS (
 )
 SELECT CAST(round(p, 0) AS DOUBLE) AS profit, sub_category, category,
        round(CAST(p AS DOUBLE) / CAST(NULLIF(s, 0) AS DOUBLE) * 100, 1) AS profit_margin,
-       CAST(dense_rank() OVER (ORDER BY CAST(p AS DOUBLE) / CAST(NULLIF(s, 0) AS DOUBLE) DESC NULLS LAST) AS INT) AS margin_rank
+       CAST(dense_rank() OVER (ORDER BY round(CAST(p AS DOUBLE) / CAST(NULLIF(s, 0) AS DOUBLE), 13) DESC NULLS LAST) AS INT) AS margin_rank
 FROM g

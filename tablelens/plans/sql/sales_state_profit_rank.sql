@@ -6,5 +6,5 @@ WITH g AS (
 SELECT region, state, CAST(s AS DOUBLE) AS revenue, CAST(p AS DOUBLE) AS profit,
        round(CAST(p AS DOUBLE) / CAST(NULLIF(s, 0) AS DOUBLE) * 100, 1) AS profit_margin,
        CAST(dense_rank() OVER (PARTITION BY region
-            ORDER BY CAST(p AS DOUBLE) / CAST(NULLIF(s, 0) AS DOUBLE) DESC NULLS LAST) AS INT) AS region_rank
+            ORDER BY round(CAST(p AS DOUBLE) / CAST(NULLIF(s, 0) AS DOUBLE), 13) DESC NULLS LAST) AS INT) AS region_rank
 FROM g

@@ -251,6 +251,14 @@ def test_dense_rank_uses_unrounded_margin(spark):
     assert got == [("s0", 20.0, 1), ("s1", 20.0, 2), ("s2", 20.0, 2), ("s3", 10.0, 3)]
 
 
+@pytest.mark.parametrize("rank, group, column", [(sales.margin_rank, "sub_category", "margin_rank"), (sales.state_profit_rank, "state", "region_rank")])
+def test_equal_margins_share_a_rank(spark, rank, group, column):
+    rows = [{"row_id": i, "region": "East", group: f"s{i}", "profit": Decimal(p), "sales": Decimal(s)}
+            for i, (p, s) in enumerate([("0.1", "0.3"), ("1.1", "3.3"), ("0.3", "0.9"), ("0.3333", "1"), ("1", "0")])]
+    got = {r[group]: r[column] for r in rank(orders(spark, rows)).collect()}
+    assert got == {"s0": 1, "s1": 1, "s2": 1, "s3": 2, "s4": 3}
+
+
 def test_discount_measures(spark):
     day = datetime.date(2021, 2, 3)
     rows = [
