@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablelens.sources.schemas import ORDER_LINES
+from tablelens.sources.schemas import ORDER_LINES, SCHEMAS
 from tablelens.sources.storage import is_complete, is_folder, list_dirs, storage_root
 from tablelens.sources.tables import table_path
 
@@ -252,15 +252,15 @@ class ChangedInput(ValueError):
     """A file that a stream has read already was replaced under its name."""
 
 
-def _order_line_source(spark: SparkSession, job: str, location: str) -> tuple[str, DataFrame]:
-    """Return the job's own folder and the stream of ``order_lines`` under ``location``.
+def landing_table(spark: SparkSession, job: str, location: str, name: str = "order_lines") -> tuple[str, DataFrame]:
+    """Return the job's own folder and the stream of table ``name`` under ``location``.
 
     The table may be one file or a folder that gains files. A stream knows files by name,
     so one that was replaced would be skipped without a word; that raises
     ``ChangedInput`` instead.
     """
     use_rocksdb_state(spark)
-    table = table_path(location, "order_lines")
+    table = table_path(location, name)
     root = f"{storage_root(spark)}/streams/{job}/{xxhash.xxh64(table.encode()).hexdigest()}"
     state = F.struct("length", "modificationTime").alias("state")
     files = spark.read.format("binaryFile").load(table).select("path", state)
@@ -269,11 +269,10 @@ def _order_line_source(spark: SparkSession, job: str, location: str) -> tuple[st
         changed = files.join(known.withColumnRenamed("state", "before"), "path").where("state != before")
         if not changed.isEmpty():
             raise ChangedInput(f"{changed.first()['path']} was replaced after it was read; give new data a new name")
-    number = sum(name.startswith("v-") for name in list_dirs(spark, f"{root}/files"))
+    number = sum(v.startswith("v-") for v in list_dirs(spark, f"{root}/files"))
     files.write.mode("overwrite").parquet(f"{root}/files/v-{number:012d}")
-    if is_folder(spark, table):
-        return root, order_line_stream(spark, table)
-    return root, order_line_stream(spark, location, "order_lines.parquet")
+    folder, pattern = (table, "*.parquet") if is_folder(spark, table) else (location, f"{name}.parquet")
+    return root, spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern).parquet(folder)
 
 
 def sales_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
@@ -282,14 +281,14 @@ def sales_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
     Progress is kept per source folder, so running again resumes: only files that
     landed since the last run are read.
     """
-    root, lines = _order_line_source(spark, "ingest", location)
+    root, lines = landing_table(spark, "ingest", location)
     _run(ingest(lines, f"{root}/table", f"{root}/checkpoint"), True)
     return spark.read.schema(ORDER_LINES).parquet(f"{root}/table")
 
 
 def sales_stream_late_lines(spark: SparkSession, location: str) -> DataFrame:
     """Stream ``order_lines`` and route lines loaded over 30 days late to a side table."""
-    root, lines = _order_line_source(spark, "late_lines", location)
+    root, lines = landing_table(spark, "late_lines", location)
     query = route_late_lines(lines, f"{root}/table", f"{root}/checkpoint")
     _run(query, True)
     return spark.read.schema(
@@ -299,7 +298,7 @@ def sales_stream_late_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def sales_stream_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Stream ``order_lines`` into the daily revenue table per region; return it."""
-    root, lines = _order_line_source(spark, "daily_revenue", location)
+    root, lines = landing_table(spark, "daily_revenue", location)
     for query in daily_revenue(lines, f"{root}/tables", f"{root}/checkpoint"):
         query.awaitTermination()
     return read_daily_revenue(spark, f"{root}/tables")
