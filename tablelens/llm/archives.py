@@ -98,8 +98,9 @@ def write_archives(records: DataFrame, path: str) -> None:
             lead = []
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
+    # An archive must stay whole: only its first frame holds the dictionary.
     frames = records.select("id", "uri", "digest", "payload", "first_id").mapInArrow(pack, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
+    frames.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", 0).text(path)
 
 
 def read_frames(content: memoryview) -> Iterator[bytes]:

@@ -158,6 +158,10 @@ def infer_mixture(likelihood: np.ndarray, doc: np.ndarray, size: int) -> np.ndar
     return result
 
 
+# No word rules a language out: a mixture without its language would have no likelihood at all.
+LEAST_LIKELIHOOD = 1e-20
+
+
 def _score(texts: list[str], table: np.ndarray) -> np.ndarray:
     shares = np.zeros((len(texts), table.shape[1]), np.float32)
     for start, stop in _slices(texts):
@@ -166,7 +170,7 @@ def _score(texts: list[str], table: np.ndarray) -> np.ndarray:
             continue
         logs = np.add.reduceat(table[bins], words, axis=0)
         logs -= logs.max(axis=1, keepdims=True)
-        shares[start:stop] = infer_mixture(np.exp(logs), doc, stop - start)
+        shares[start:stop] = infer_mixture(np.maximum(np.exp(logs), LEAST_LIKELIHOOD), doc, stop - start)
     return shares
 
 
@@ -210,6 +214,8 @@ def language_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Drop the documents whose language can't be told, and fill ``lang_col`` where it is null."""
     languages, table = learn_languages(docs.where(~held_out(F.col(id_col))), text_col, lang_col, id_col)
-    found = identify_languages(docs, languages, table, text_col)
-    filled = F.coalesce(F.col(lang_col), F.col("lang_pred"))
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn(lang_col, filled).select(*docs.columns)
+    # Numbered names, so that columns called like a result keep their values.
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    found = identify_languages(docs.toDF(*names.values()), languages, table, names[text_col]).where(F.col("lang_pred") != UNKNOWN)
+    filled = F.coalesce(names[lang_col], "lang_pred")
+    return found.select(*((filled if c == lang_col else F.col(n)).alias(c) for c, n in names.items()))

@@ -68,7 +68,7 @@ def _set_key(shingles: np.ndarray) -> bytes:
 
 
 def sketch_texts(docs: DataFrame, id_col: str, text_col: str, bands: int, width: int) -> DataFrame:
-    """Return ``id, n, key, bands``: the set's size, its key and a hash per band."""
+    """Return ``id, mark, n, key, bands``: a hash of the text, the set's size, its key and a hash per band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.arange(bands, dtype=np.uint64)
@@ -89,16 +89,17 @@ def sketch_texts(docs: DataFrame, id_col: str, text_col: str, bands: int, width:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
+                    batch.column("mark"),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
                 ],
-                ["id", "n", "key", "bands"],
+                ["id", "mark", "n", "key", "bands"],
             )
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, n long, key binary, bands array<long>")
+    return texts.mapInArrow(run, f"id {kind}, mark long, n long, key binary, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -121,11 +122,6 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str,
     return chosen.mapInArrow(run, "key binary, shingles binary").dropDuplicates(["key"])
 
 
-def _needed(a: int, b: int, percent: int) -> int:
-    """Least intersection of sets of sizes a and b whose similarity reaches ``percent``."""
-    return -(-percent * (a + b) // (100 + percent))
-
-
 def shingle_counts(sets: DataFrame) -> np.ndarray:
     """Count shingles in ``COUNTERS`` hashed counters; the driver gets one number for each."""
 
@@ -179,62 +175,65 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "own", "other").mapInArrow(run, "a binary, b binary")
 
 
-def _size_class(n: np.ndarray | int) -> np.ndarray:
-    return np.floor(np.log(n) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
-
-
 def rare_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """Deal each set to its rarest shingles, where it meets every set that is similar.
 
-    Returns ``key, label, n, shingle, class, at, larger``; ``at`` is the shingle's place from
-    the rarest on. Of two similar sets' common shingles, the first one stands so early in both
-    that the rest could still hold the needed intersection. The smaller set is listed under
-    its few earliest ones, and the larger one looks there. For frequent shingles the lists
-    are kept by the smaller set's size, which tells how early the shingle must stand.
+    Returns ``key, label, n, shingle, at, frequent``; ``at`` is the shingle's place from the
+    rarest on. Of two similar sets' common shingles, the first one stands so early in both
+    that the rest could still hold the needed intersection.
     """
 
-    def deal(own: np.ndarray) -> list[tuple[np.ndarray, int, np.ndarray, bool]]:
-        n, count = len(own), counts[_counter(own)]
-        order = np.lexsort((own, count))[: n - -(-percent * n // 100) + 1]
-        own, frequent, at = own[order], count[order] > FREQUENT, np.arange(len(order))
-        early = at <= n - _needed(n, n, percent)
-        dealt = [(own[~frequent], -1, at[~frequent], True), (own[early & ~frequent], -1, at[early & ~frequent], False)]
-        if frequent.any():
-            dealt.append((own[early & frequent], int(_size_class(n)), at[early & frequent], False))
-            for size in range(int(_size_class(-(-percent * n // 100))), int(_size_class(n)) + 1):
-                least = max(int(CLASS_RATIO**size), 1)
-                reach = frequent & (at <= n - _needed(n, least, percent))
-                dealt.append((own[reach], size, at[reach], True))
-        return [d for d in dealt if len(d[0])]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows, parts, sizes = [], [], []
             for number, own in enumerate(batch.column("shingles").to_pylist()):
                 own = np.frombuffer(own, np.uint64)
-                for part in deal(own):
-                    rows.append(np.full(len(part[0]), number))
-                    parts.append((part[0].view(np.int64), np.full(len(part[0]), part[1]), part[2], np.full(len(part[0]), part[3])))
-                    sizes.append(np.full(len(part[0]), len(own)))
+                n, count = len(own), counts[_counter(own)]
+                order = np.lexsort((own, count))[: n - -(-percent * n // 100) + 1]
+                rows.append(np.full(len(order), number))
+                sizes.append(np.full(len(order), n))
+                parts.append((own[order].view(np.int64), np.arange(len(order)), count[order] > FREQUENT))
             if not rows:
                 continue
             row = pa.array(np.concatenate(rows))
-            shingle, size, at, larger = (pa.array(np.concatenate(column)) for column in zip(*parts))
+            shingle, at, frequent = (pa.array(np.concatenate(column)) for column in zip(*parts))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(row), batch.column("label").take(row), pa.array(np.concatenate(sizes)), size, larger, shingle, at],
-                ["key", "label", "n", "class", "larger", "shingle", "at"],
+                [batch.column("key").take(row), batch.column("label").take(row), pa.array(np.concatenate(sizes)), shingle, at, frequent],
+                ["key", "label", "n", "shingle", "at", "frequent"],
             )
 
-    return sets.mapInArrow(
-        run, "key binary, label binary, n long, class long, larger boolean, shingle long, at long"
-    )
+    return sets.mapInArrow(run, "key binary, label binary, n long, shingle long, at long, frequent boolean")
+
+
+def list_by_size(dealt: DataFrame, percent: int) -> DataFrame:
+    """Say where the sets of a shingle look for each other: add ``class`` and ``larger``.
+
+    The smaller of two sets is listed under its few earliest shingles, and the larger one looks
+    there. For frequent shingles the lists are kept by the smaller set's size, which tells how
+    early the shingle must stand. A set is in several lists, so this comes after all shingles
+    have gone that can't link anything.
+    """
+    size_class = lambda n: F.floor(F.log(n) / math.log(CLASS_RATIO) + 1e-9)
+    needed = lambda n, other: F.expr(f"({percent} * ({n} + {other}) + {99 + percent}) div {100 + percent}")
+    smallest = F.expr(f"({percent} * n + 99) div 100")
+    own = F.when(F.col("frequent"), size_class(F.col("n"))).otherwise(F.lit(-1).cast("long"))
+    smaller = dealt.where(F.col("at") <= F.col("n") - needed("n", "n")).withColumns({"class": own, "larger": F.lit(False)})
+    reached = F.when(F.col("frequent"), F.sequence(size_class(smallest), size_class(F.col("n")))).otherwise(F.array(F.lit(-1).cast("long")))
+    larger = dealt.withColumn("class", F.explode(reached)).withColumn("least", F.greatest(F.floor(F.pow(F.lit(CLASS_RATIO), F.col("class"))), F.lit(1)))
+    larger = larger.where(~F.col("frequent") | (F.col("at") <= F.col("n") - needed("n", "least")))
+    return smaller.unionByName(larger.drop("least").withColumn("larger", F.lit(True)))
+
+
+def _in_several_groups(dealt: DataFrame, by: list[str]) -> DataFrame:
+    """Keep the rows of ``by`` whose sets aren't all connected already."""
+    mixed = dealt.groupBy(*by).agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    return dealt.join(mixed.select(*by), by, "left_semi")
 
 
 def open_pairs(dealt: DataFrame, percent: int) -> DataFrame:
     """Return the pairs ``a, b`` of ``rare_shingles`` that may be similar and aren't connected."""
     by = ["shingle", "class"]
-    mixed = dealt.groupBy(*by).agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    dealt = dealt.join(mixed.select(*by), by, "left_semi")
+    dealt = _in_several_groups(list_by_size(_in_several_groups(dealt, ["shingle"]), percent), by)
     a = dealt.where(~F.col("larger")).select(*by, *(F.col(c).alias(f"{c}_a") for c in ("key", "label", "n", "at")))
     b = dealt.where("larger").select(*by, *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n", "at")))
     needed = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
@@ -290,39 +289,57 @@ def connect(links: DataFrame) -> DataFrame:
         edges = moved
 
 
-def group_near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, width: int = 5
-) -> DataFrame:
-    """Return ``id, n_shingles, component_id, kept`` for each document.
+def classify(docs: DataFrame, id_col: str, text_col: str, percent: int, width: int) -> DataFrame:
+    """Return ``id, mark, n, key, component_id, main`` for each document.
 
-    Documents are linked when their shingle sets' intersection is at least ``percent`` per
-    cent of their union. ``component_id`` is the smallest id that links reach.
+    ``mark`` is a hash of the text, and ``main`` tells whether the document has the one set of its
+    group that stays: the smallest id's, and of several with that id the one with the least key.
     """
     storage_root(docs.sparkSession)
     rows = sketch_texts(docs, id_col, text_col, band_count(percent), width).checkpoint()
+    # Band hashes are the larger part of a row, so they aren't stored again with the classes.
     nodes = (
-        rows.where("key IS NOT NULL AND id IS NOT NULL")
-        .groupBy("key")
-        .agg(F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("bands").alias("bands"))
-        .checkpoint()
+        rows.where("key IS NOT NULL AND id IS NOT NULL").groupBy("key").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"))
     )
     labels = connect(find_links(nodes, docs, id_col, text_col, percent, width))
     labelled = nodes.select("key", "id").join(labels.withColumnRenamed("node", "key"), "key", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "key"))
-    least = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
-    classes = labelled.join(least, "label").select("key", "component_id")
+    least = labelled.groupBy("label").agg(F.min(F.struct("id", "key")).alias("first"))
+    classes = labelled.join(least, "label").select("key", "first")
     return rows.drop("bands").join(classes, "key", "left").select(
+        "id", "mark", "n", "key",
+        F.when(F.col("id").isNotNull(), F.coalesce("first.id", "id")).alias("component_id"),
+        F.coalesce((F.col("id") == F.col("first.id")) & (F.col("key") == F.col("first.key")), F.lit(True)).alias("main"),
+    )
+
+
+def group_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, width: int = 5
+) -> DataFrame:
+    """Return ``id, n_shingles, component_id, kept`` for each document.
+
+    Documents are linked when their shingle sets' intersection is at least ``percent`` per
+    cent of their union. ``component_id`` is the smallest id that links reach.
+    """
+    return classify(docs, id_col, text_col, percent, width).select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
+        "component_id",
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """Keep the document with the smallest id of each group, once; rows without an id stay."""
-    dropped = group_near_duplicates(docs, id_col, **options).where(~F.col("kept")).select(id_col).distinct()
-    # Repeated rows share their id; rows without one are told apart by a number.
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, width: int = 5
+) -> DataFrame:
+    """Keep one document of each group, that with the smallest id; rows without an id stay.
+
+    Rows are told apart by id and text, so different texts that share an id each have their own
+    fate. Of rows with equal id and text one stays.
+    """
+    found = classify(docs, id_col, text_col, percent, width)
+    dropped = found.where("id IS NOT NULL AND NOT main").select("id", "mark").distinct()
+    # Rows without an id are told apart by a number.
     own = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
-    kept = docs.join(dropped, id_col, "left_anti").withColumn("_row", own)
-    return kept.dropDuplicates([id_col, "_row"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), own.alias("own"))
+    return rows.join(dropped, ["id", "mark"], "left_anti").dropDuplicates(["id", "mark", "own"]).select("row.*")
