@@ -3,8 +3,8 @@
 Three patterns give the candidates. Their values are then counted over the whole corpus
 by distinct owners and repositories: a value that many owners publish is an example from
 a manual or a test fixture, and so is one that a few owners have copied into many
-repositories. Every other value is probably live, but for short ones that are plain words or
-placeholders. All work is done by DataFrame functions.
+repositories. Every other value is probably live, but for placeholders, short plain words, and
+hexadecimal text without a credential word. All work is done by DataFrame functions.
 
 Null texts count as empty. A repeated row gets its own result. Rows with a null owner
 count as one further owner.
@@ -99,16 +99,17 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repo
 
 
 def is_filler(value: Column) -> Column:
-    """True for short values that are a placeholder, or a word as it is usually written."""
+    """True for placeholders, and for short values that are a word as it is usually written."""
     written = value.rlike("^([A-Z]?[a-z]+|[A-Z]+)[.]?$")
     spoken = value.rlike("(?i)[aeiouy]") & ~value.rlike("(?i)[bcdfghjklmnpqrstvwxz]{5}")
-    return (F.length(value) < SHORT) & (value.rlike(PLACEHOLDERS) | (written & spoken))
+    return value.rlike(PLACEHOLDERS) | ((F.length(value) < SHORT) & written & spoken)
 
 
 def judge_ownership(spans: DataFrame, example_owners: int = 3, example_repos: int = 5) -> DataFrame:
     """Add ``n_owners``, ``n_repos`` and ``live`` to candidate spans.
 
-    A value is an example if ``example_owners`` have it, or if more than one owner has it in
+    Hexadecimal text by itself is mostly a digest or a revision. It is live only as the value of a
+    credential word, which has a span of its own. Another value is an example if ``example_owners`` have it, or if more than one owner has it in
     ``example_repos`` repositories; a single owner may use its own in any number of them.
 
     Values are counted by hash, first per owner and repository, so a value that a third
@@ -125,7 +126,7 @@ def judge_ownership(spans: DataFrame, example_owners: int = 3, example_repos: in
         )
     )
     spread = (F.col("n_owners") >= example_owners) | ((F.col("n_owners") > 1) & (F.col("n_repos") >= example_repos))
-    return keyed.join(owners, "value_hash").withColumn("live", ~spread & ~is_filler(F.col("value")))
+    return keyed.join(owners, "value_hash").withColumn("live", (F.col("kind") != "hex") & ~spread & ~is_filler(F.col("value")))
 
 
 def scan_credentials(
@@ -226,10 +227,8 @@ def mask_credentials(docs: DataFrame, mask: str = "[credential]", **options) ->
 
     clean = F.when(
         F.col("_values").isNotNull(),
-        F.aggregate(longest_first, F.col(text_col), replace),
-    ).otherwise(F.col(text_col))
-    return (
-        docs.join(live, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-        .withColumn(text_col, clean)
-        .select(*docs.columns)
-    )
+        F.aggregate(longest_first, F.col("_text"), replace),
+    ).otherwise(F.col("_text"))
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_of"), F.col(text_col).alias("_text"))
+    cleaned = rows.join(live, F.col("_of").eqNullSafe(F.col("_id")), "left").withColumn("_clean", clean)
+    return cleaned.select(*((F.col("_clean") if c == text_col else F.col("_row")[c]).alias(c) for c in docs.columns))
