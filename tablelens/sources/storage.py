@@ -60,6 +60,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate data. Only for folders that the caller itself made just before."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
