@@ -19,6 +19,7 @@ belong to no group. Repeated rows fall into one class.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm.batches import small_batches
 from tablelens.llm.shingles import U, mix, shingle_hashes, word_hashes
-from tablelens.sources.storage import storage_root
+from tablelens.sources.storage import remove_folder, storage_root
 
 MISS_RATE = 1e-6
 BAND_ROWS = 5
@@ -178,7 +179,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def rare_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """Deal each set to its rarest shingles, where it meets every set that is similar.
 
-    Returns ``key, label, n, shingle, at, frequent``; ``at`` is the shingle's place from the
+    Returns ``node, label, n, shingle, at, frequent``; ``at`` is the shingle's place from the
     rarest on. Of two similar sets' common shingles, the first one stands so early in both
     that the rest could still hold the needed intersection.
     """
@@ -198,11 +199,11 @@ def rare_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFram
             row = pa.array(np.concatenate(rows))
             shingle, at, frequent = (pa.array(np.concatenate(column)) for column in zip(*parts))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(row), batch.column("label").take(row), pa.array(np.concatenate(sizes)), shingle, at, frequent],
-                ["key", "label", "n", "shingle", "at", "frequent"],
+                [batch.column("node").take(row), batch.column("label").take(row), pa.array(np.concatenate(sizes)), shingle, at, frequent],
+                ["node", "label", "n", "shingle", "at", "frequent"],
             )
 
-    return sets.mapInArrow(run, "key binary, label binary, n long, shingle long, at long, frequent boolean")
+    return sets.mapInArrow(run, "node long, label long, n long, shingle long, at long, frequent boolean")
 
 
 def list_by_size(dealt: DataFrame, percent: int) -> DataFrame:
@@ -231,20 +232,20 @@ def _in_several_groups(dealt: DataFrame, by: list[str]) -> DataFrame:
 
 
 def open_pairs(dealt: DataFrame, percent: int) -> DataFrame:
-    """Return the pairs ``a, b`` of ``rare_shingles`` that may be similar and aren't connected."""
+    """Return the nodes ``a, b`` of ``rare_shingles`` that may be similar and aren't connected."""
     by = ["shingle", "class"]
     dealt = _in_several_groups(list_by_size(_in_several_groups(dealt, ["shingle"]), percent), by)
-    a = dealt.where(~F.col("larger")).select(*by, *(F.col(c).alias(f"{c}_a") for c in ("key", "label", "n", "at")))
-    b = dealt.where("larger").select(*by, *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n", "at")))
+    a = dealt.where(~F.col("larger")).select(*by, *(F.col(c).alias(f"{c}_a") for c in ("node", "label", "n", "at")))
+    b = dealt.where("larger").select(*by, *(F.col(c).alias(f"{c}_b") for c in ("node", "label", "n", "at")))
     needed = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
     joined = a.join(b, by).where(
         (F.col("label_a") != F.col("label_b"))
-        & ((F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("key_a") < F.col("key_b")))
+        & ((F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("node_a") < F.col("node_b")))
         & (100 * F.col("n_a") >= percent * F.col("n_b"))
         & (F.col("at_a") <= F.col("n_a") - needed)
         & (F.col("at_b") <= F.col("n_b") - needed)
     )
-    return joined.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    return joined.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def find_links(nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int, width: int) -> DataFrame:
@@ -257,16 +258,27 @@ def find_links(nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str, pe
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
     placed = placed.join(shared, "bucket").checkpoint()
     wanted = placed.select("id").distinct()
-    sets = shingle_sets(docs, wanted, id_col, text_col, width).checkpoint()
+    sets = shingle_sets(docs, wanted, id_col, text_col, width).withColumn("node", F.monotonically_increasing_id()).checkpoint()
     counts = shingle_counts(sets)
     placed = placed.join(nodes.select("id", "key"), "id").join(centrality(sets, counts), "key")
     hubs = placed.groupBy("bucket").agg(F.max(F.struct("central", "key")).alias("hub"))
     pairs = placed.join(hubs, "bucket").select(F.col("hub.key").alias("a"), F.col("key").alias("b"))
     links = confirm(pairs.where("a != b").distinct(), sets, percent).checkpoint()
     labels = connect(links).withColumnRenamed("node", "key")
-    labelled = sets.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
-    pairs = open_pairs(rare_shingles(labelled, counts, percent).checkpoint(), percent)
-    return links.union(confirm(pairs, sets, percent)).checkpoint()
+    # Sets and labels go by numbers here, as each is listed under many shingles.
+    labelled = sets.join(labels, "key", "left").withColumn("label", F.xxhash64(F.coalesce("label", "key")))
+    # A columnar table takes a fraction of a checkpoint's space. It is read for the last time below.
+    spark = docs.sparkSession
+    path = f"{storage_root(spark)}/shingles-{uuid.uuid4().hex}"
+    rare_shingles(labelled, counts, percent).write.parquet(path)
+    pairs = open_pairs(spark.read.parquet(path), percent)
+    for end in ("a", "b"):
+        named = sets.select(F.col("node").alias(end), F.col("key").alias(f"key_{end}"))
+        pairs = pairs.join(named, end)
+    pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+    found = links.union(confirm(pairs, sets, percent)).checkpoint()
+    remove_folder(spark, path)
+    return found
 
 
 def connect(links: DataFrame) -> DataFrame:
