@@ -248,8 +248,8 @@ def open_pairs(dealt: DataFrame, percent: int) -> DataFrame:
     return joined.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
-def find_links(nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int, width: int) -> DataFrame:
-    """Return links ``a, b`` between classes that connect all similar ones.
+def find_groups(nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int, width: int) -> list[DataFrame]:
+    """Return tables ``key, label`` that lead from classes to groups of similar ones, one after another.
 
     ``nodes`` has ``key, id, bands``, one row per class.
     """
@@ -276,9 +276,15 @@ def find_links(nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str, pe
         named = sets.select(F.col("node").alias(end), F.col("key").alias(f"key_{end}"))
         pairs = pairs.join(named, end)
     pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
-    found = links.union(confirm(pairs, sets, percent)).checkpoint()
+    further = confirm(pairs, sets, percent).checkpoint()
     remove_folder(spark, path)
-    return found
+    if further.isEmpty():
+        return [labels]
+    # Few links are left by now, so they join whole groups instead of going through all links again.
+    groups = labels.select(F.col("key").alias("member"), F.col("label").alias("group"))
+    for end in ("a", "b"):
+        further = further.join(groups, F.col(end) == F.col("member"), "left").withColumn(end, F.coalesce("group", end)).drop("member", "group")
+    return [labels, connect(further).withColumnRenamed("node", "key")]
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -287,7 +293,9 @@ def connect(links: DataFrame) -> DataFrame:
     Alternates two steps that hang a node's neighbours on its least neighbour, first the
     larger ones and then the others, until nothing moves.
     """
-    edges = links.select("a", "b").where("a != b").distinct().checkpoint()
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
+    summary = lambda df: df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+    before = summary(edges)
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -296,9 +304,10 @@ def connect(links: DataFrame) -> DataFrame:
         least = down.groupBy("a").agg(F.min("b").alias("m"))
         hung = down.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         moved = hung.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
-        if moved.exceptAll(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()).isEmpty():
+        after = summary(moved)
+        if after == before:
             return moved.groupBy("a").agg(F.min("b").alias("label")).withColumnRenamed("a", "node")
-        edges = moved
+        edges, before = moved, after
 
 
 def classify(docs: DataFrame, id_col: str, text_col: str, percent: int, width: int) -> DataFrame:
@@ -313,9 +322,10 @@ def classify(docs: DataFrame, id_col: str, text_col: str, percent: int, width: i
     nodes = (
         rows.where("key IS NOT NULL AND id IS NOT NULL").groupBy("key").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"))
     )
-    labels = connect(find_links(nodes, docs, id_col, text_col, percent, width))
-    labelled = nodes.select("key", "id").join(labels.withColumnRenamed("node", "key"), "key", "left")
-    labelled = labelled.withColumn("label", F.coalesce("label", "key"))
+    labelled = nodes.select("key", "id", F.col("key").alias("label"))
+    for step in find_groups(nodes, docs, id_col, text_col, percent, width):
+        step = step.select(F.col("key").alias("from"), F.col("label").alias("to"))
+        labelled = labelled.join(step, F.col("label") == F.col("from"), "left").select("key", "id", F.coalesce("to", "label").alias("label"))
     least = labelled.groupBy("label").agg(F.min(F.struct("id", "key")).alias("first"))
     classes = labelled.join(least, "label").select("key", "first")
     return rows.drop("bands").join(classes, "key", "left").select(
