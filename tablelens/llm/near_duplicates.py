@@ -297,13 +297,14 @@ def connect(links: DataFrame) -> DataFrame:
     summary = lambda df: df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
     before = summary(edges)
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         down = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
         least = down.groupBy("a").agg(F.min("b").alias("m"))
-        hung = down.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        moved = hung.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        # The least neighbour's own link stays; the other neighbours are hung on it.
+        hung = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+        moved = down.join(least, "a").select(hung.alias("a"), F.col("m").alias("b")).distinct().checkpoint()
         after = summary(moved)
         if after == before:
             return moved.groupBy("a").agg(F.min("b").alias("label")).withColumnRenamed("a", "node")
