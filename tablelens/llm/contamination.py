@@ -2,9 +2,11 @@
 
 For each length that an item has, windows of that many words slide over a text. A window's
 fingerprint is a 64-bit SimHash of its word shingles, weighted by how few items have them.
-It is compared with those of all items of that length, and items whose fingerprints differ in
-at most ``RADIUS`` bits are candidates. At a similarity of 0.8 fewer than one pair in a
-thousand differs in more. Candidates are then verified by the exact weighted similarity of their shingles.
+Items of that length whose fingerprints differ in at most ``RADIUS`` bits are candidates. They
+are looked up by blocks of bits: if each block differed by more than its share of the radius, the
+whole would lie outside, so every item within the radius is met in some block. At a similarity of
+0.8 fewer than one pair in a thousand differs in more bits. Candidates are then verified by the
+exact weighted similarity of their shingles, in which those that the item lacks count in full.
 
 A window can't reach the wanted similarity unless that share of its shingles is known from
 some item, so only such windows get a fingerprint. Null texts, blank texts and items without words match nothing. A repeated item
@@ -18,31 +20,48 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.llm.batches import small_batches
 from tablelens.llm.shingles import U, mix, shingle_hashes, word_hashes
+from tablelens.sources.storage import storage_root
 
 RADIUS = 21
 BITS = 64
+BLOCK_BITS = 8
 # Items searched for in one pass over the texts; a larger benchmark takes several passes.
 ITEMS_AT_ONCE = 20_000
 # Windows fingerprinted at a time within a task.
 WINDOWS_AT_ONCE = 4096
-# Pairs of fingerprints compared at a time.
+# Pairs of fingerprints that blocks may bring up at a time.
 PAIRS_AT_ONCE = 1 << 20
 
 
+def _block_masks(radius: int = RADIUS) -> list[np.ndarray]:
+    """For each block the differences it may show; the blocks' limits plus one sum to ``radius`` + 1."""
+    blocks = BITS // BLOCK_BITS
+    least, more = divmod(radius + 1, blocks)
+    values = np.arange(1 << BLOCK_BITS)
+    return [values[np.bitwise_count(values) < least + (block < more)] for block in range(blocks)]
+
+
+MASKS = _block_masks()
+
+
 @dataclass
 class ItemIndex:
-    """Items of one length in words, with their fingerprints."""
+    """Items of one length in words, with their fingerprints.
+
+    ``blocks`` has, for each block of bits, the items in order of its value and where each value starts.
+    """
 
     length: int
     width: int
     ids: np.ndarray
     shingles: list[np.ndarray]
     prints: np.ndarray
+    blocks: list[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass
@@ -74,8 +93,42 @@ def _weights(benchmark: Benchmark, shingles: np.ndarray) -> np.ndarray:
     return np.where(benchmark.shingles[at] == shingles, benchmark.weights[at], benchmark.default)
 
 
-def index_items(items: list[tuple[int, str | None]], width: int = 5) -> Benchmark | None:
-    """Index items by length; None when no item has words."""
+def _block(prints: np.ndarray, number: int) -> np.ndarray:
+    return (prints >> U(number * BLOCK_BITS) & U((1 << BLOCK_BITS) - 1)).astype(np.int64)
+
+
+def _sort_blocks(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    found = []
+    for number in range(len(MASKS)):
+        value = _block(prints, number)
+        order = np.argsort(value, kind="stable")
+        found.append((order, np.searchsorted(value[order], np.arange((1 << BLOCK_BITS) + 1))))
+    return found
+
+
+def shared_shingles(items: DataFrame, width: int = 5) -> DataFrame:
+    """Return ``part, shingle, n`` for shingles of several items: ``n`` items of all parts have it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = [np.unique(shingle_hashes(w, width)) for w in _words(batch.column("text").to_pylist())]
+            flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+            part = np.repeat(batch.column("part").to_numpy(zero_copy_only=False), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(flat)], ["part", "shingle"])
+
+    dealt = items.select("part", "text").mapInArrow(run, "part long, shingle long")
+    counted = dealt.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("n"))
+    return counted.withColumn("n", F.sum("n").over(Window.partitionBy("shingle"))).where("n > 1")
+
+
+def index_items(
+    items: list[tuple[int, str | None]], width: int = 5, total: int | None = None, shared: dict[str, np.ndarray] | None = None
+) -> Benchmark | None:
+    """Index items by length; None when no item has words.
+
+    When they are part of a larger benchmark, ``total`` is its number of items with words and
+    ``shared`` has their ``shingle`` and ``n`` from ``shared_shingles``, so weights don't depend on the part.
+    """
     by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
     for (item, _), words in zip(items, _words([text for _, text in items])):
         if len(words):
@@ -84,29 +137,45 @@ def index_items(items: list[tuple[int, str | None]], width: int = 5) -> Benchmar
         return None
     sets = [np.unique(s) for group in by_length.values() for _, s in group]
     shingles, n = np.unique(np.concatenate(sets), return_counts=True)
-    benchmark = Benchmark([], shingles, np.log(1 + len(sets) / n).astype(np.float32), float(np.log(1 + len(sets))))
+    total = total or len(sets)
+    if shared is not None:
+        n = np.ones(len(shingles))
+        n[np.searchsorted(shingles, shared["shingle"].astype(np.int64).view(np.uint64))] = shared["n"]
+    benchmark = Benchmark([], shingles, np.log(1 + total / n).astype(np.float32), float(np.log(1 + total)))
     for length, group in sorted(by_length.items()):
         prints = np.concatenate([_pack((_signs(s) * _weights(benchmark, s)[:, None]).sum(axis=0)[None]) for _, s in group])
         names, shingle_lists = np.array([i for i, _ in group]), [s for _, s in group]
-        benchmark.by_length.append(ItemIndex(length, min(width, length), names, shingle_lists, prints))
+        benchmark.by_length.append(ItemIndex(length, min(width, length), names, shingle_lists, prints, _sort_blocks(prints)))
     return benchmark
 
 
 def _similarity(benchmark: Benchmark, a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two bags of shingles."""
+    """Weighted Jaccard similarity of a window's and an item's bags of shingles."""
     (a, n_a), (b, n_b) = (np.unique(x, return_counts=True) for x in (a, b))
     shared, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    both = (_weights(benchmark, shared) * np.minimum(n_a[at_a], n_b[at_b])).sum()
-    return float(both / ((_weights(benchmark, a) * n_a).sum() + (_weights(benchmark, b) * n_b).sum() - both))
+    weights = np.full(len(a), benchmark.default)
+    weights[at_a] = _weights(benchmark, shared)
+    both = (weights[at_a] * np.minimum(n_a[at_a], n_b[at_b])).sum()
+    return float(both / ((weights * n_a).sum() + (_weights(benchmark, b) * n_b).sum() - both))
 
 
 def _near(index: ItemIndex, prints: np.ndarray) -> Iterator[tuple[int, int]]:
     """Window and item numbers of all fingerprints within the radius."""
-    step = max(1, PAIRS_AT_ONCE // len(index.prints))
+    n = len(index.prints)
+    step = max(1, PAIRS_AT_ONCE // n)
     for first in range(0, len(prints), step):
-        apart = np.bitwise_count(prints[first : first + step, None] ^ index.prints)
-        windows, items = np.nonzero(apart <= RADIUS)
-        yield from zip((windows + first).tolist(), items.tolist())
+        some = prints[first : first + step]
+        met = []
+        for number, (order, starts) in enumerate(index.blocks):
+            values = _block(some, number)[:, None] ^ MASKS[number]
+            start, size = starts[values], starts[values + 1] - starts[values]
+            window = np.repeat(np.arange(len(some)), size.sum(axis=1))
+            start, size = start.ravel(), size.ravel()
+            place = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+            met.append(window * n + order[place])
+        windows, items = np.divmod(np.unique(np.concatenate(met)), n)
+        near = np.bitwise_count(some[windows] ^ index.prints[items]) <= RADIUS
+        yield from zip((windows[near] + first).tolist(), items[near].tolist())
 
 
 def find_items(benchmark: Benchmark, words: np.ndarray, least: float, width: int = 5) -> list[tuple[int, int, int, float]]:
@@ -159,15 +228,20 @@ def find_contamination(
     least: float = 0.8,
 ) -> DataFrame:
     """Append ``leaks``: the benchmark items in each text, with their words and similarity."""
-    listed = items.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("id IS NOT NULL")
+    storage_root(docs.sparkSession)
+    listed = items.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
+    listed = listed.where(F.col("id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     size = listed.count()
     passes = max(1, -(-size // ITEMS_AT_ONCE))
+    listed = listed.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(passes)))
+    shared = shared_shingles(listed).checkpoint()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     found = None
     for number in range(passes):
-        part = listed.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number)
-        benchmark = index_items([(r["id"], r["text"]) for r in part.collect()])
+        own = [(r["id"], r["text"]) for r in listed.where(F.col("part") == number).collect()]
+        counts = shared.where(F.col("part") == number).select("shingle", "n").toPandas()
+        benchmark = index_items(own, total=size, shared={c: counts[c].to_numpy() for c in counts})
 
         def run(batches: Iterator[pa.RecordBatch], benchmark: Benchmark | None = benchmark) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
