@@ -89,10 +89,13 @@ def _encoder(model: str) -> _Encoder:
     return _Encoder(model)
 
 
-def _token_bytes(ranks: dict[bytes, int]) -> pa.Array:
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
+def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes of each id, from the characters that stand for them in the vocabulary."""
+    values = {character: byte for byte, character in byte_characters().items()}
+    vocabulary = tokenizer.get_vocab()
+    tokens = [b""] * (max(vocabulary.values()) + 1)
+    for name, token in vocabulary.items():
+        tokens[token] = bytes(map(values.__getitem__, name))
     return pa.array(tokens, pa.large_binary())
 
 
@@ -132,7 +135,7 @@ def decode_ids(df: DataFrame, rank_file: str, ids_col: str = "ids", bytes_col: s
     The bytes of all ids of a text are its UTF-8 form. A part of them may begin or end
     within a character: see ``whole_characters``.
     """
-    tokens = _token_bytes(read_ranks(rank_file))
+    tokens = _token_bytes(build_tokenizer(read_ranks(rank_file)))
     kept = [n for n in df.columns if n != bytes_col]
     schema = StructType([f for f in df.schema.fields if f.name != bytes_col]).add(bytes_col, BinaryType())
 
@@ -153,7 +156,7 @@ def token_offsets(df: DataFrame, rank_file: str, ids_col: str = "ids", offsets_c
     A token that begins within a character, because the character's bytes are split over
     several tokens, gets that character's position.
     """
-    tokens = _token_bytes(read_ranks(rank_file))
+    tokens = _token_bytes(build_tokenizer(read_ranks(rank_file)))
     kept = [n for n in df.columns if n != offsets_col]
     schema = StructType([f for f in df.schema.fields if f.name != offsets_col])
     schema = schema.add(offsets_col, ArrayType(IntegerType()))
