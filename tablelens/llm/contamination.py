@@ -29,7 +29,7 @@ from tablelens.sources.storage import storage_root
 
 RADIUS = 21
 BITS = 64
-BLOCK_BITS = 8
+BLOCKS = 8
 # Items searched for in one pass over the texts; a larger benchmark takes several passes.
 ITEMS_AT_ONCE = 20_000
 # Windows fingerprinted at a time within a task.
@@ -38,22 +38,21 @@ WINDOWS_AT_ONCE = 4096
 PAIRS_AT_ONCE = 1 << 20
 
 
-def _block_masks(radius: int = RADIUS) -> list[np.ndarray]:
-    """For each block the differences it may show; the blocks' limits plus one sum to ``radius`` + 1."""
-    blocks = BITS // BLOCK_BITS
-    least, more = divmod(radius + 1, blocks)
-    values = np.arange(1 << BLOCK_BITS)
-    return [values[np.bitwise_count(values) < least + (block < more)] for block in range(blocks)]
+def _block_masks(radius: int = RADIUS) -> tuple[np.ndarray, np.ndarray]:
+    """Block numbers and the differences each may show; the blocks' limits plus one sum to ``radius`` + 1."""
+    least, more = divmod(radius + 1, BLOCKS)
+    bits = np.bitwise_count(np.arange(256))
+    return np.nonzero(bits < least + (np.arange(BLOCKS)[:, None] < more))
 
 
-MASKS = _block_masks()
+MASK_BLOCKS, MASKS = _block_masks()
 
 
 @dataclass
 class ItemIndex:
     """Items of one length in words, with their fingerprints.
 
-    ``blocks`` has, for each block of bits, the items in order of its value and where each value starts.
+    ``blocks`` has the items in order of each block's value, and where each value of each block starts.
     """
 
     length: int
@@ -61,7 +60,7 @@ class ItemIndex:
     ids: np.ndarray
     shingles: list[np.ndarray]
     prints: np.ndarray
-    blocks: list[tuple[np.ndarray, np.ndarray]]
+    blocks: tuple[np.ndarray, np.ndarray]
 
 
 @dataclass
@@ -93,17 +92,15 @@ def _weights(benchmark: Benchmark, shingles: np.ndarray) -> np.ndarray:
     return np.where(benchmark.shingles[at] == shingles, benchmark.weights[at], benchmark.default)
 
 
-def _block(prints: np.ndarray, number: int) -> np.ndarray:
-    return (prints >> U(number * BLOCK_BITS) & U((1 << BLOCK_BITS) - 1)).astype(np.int64)
+def _bytes(prints: np.ndarray) -> np.ndarray:
+    """The blocks of each fingerprint, one a column."""
+    return prints.view(np.uint8).reshape(-1, BLOCKS).astype(np.int64)
 
 
-def _sort_blocks(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    found = []
-    for number in range(len(MASKS)):
-        value = _block(prints, number)
-        order = np.argsort(value, kind="stable")
-        found.append((order, np.searchsorted(value[order], np.arange((1 << BLOCK_BITS) + 1))))
-    return found
+def _sort_blocks(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values = (_bytes(prints) + 256 * np.arange(BLOCKS)).ravel()
+    order = np.argsort(values, kind="stable")
+    return order // BLOCKS, np.searchsorted(values[order], np.arange(256 * BLOCKS + 1))
 
 
 def shared_shingles(items: DataFrame, width: int = 5) -> DataFrame:
@@ -161,19 +158,16 @@ def _similarity(benchmark: Benchmark, a: np.ndarray, b: np.ndarray) -> float:
 
 def _near(index: ItemIndex, prints: np.ndarray) -> Iterator[tuple[int, int]]:
     """Window and item numbers of all fingerprints within the radius."""
-    n = len(index.prints)
+    n, (order, starts) = len(index.prints), index.blocks
     step = max(1, PAIRS_AT_ONCE // n)
     for first in range(0, len(prints), step):
         some = prints[first : first + step]
-        met = []
-        for number, (order, starts) in enumerate(index.blocks):
-            values = _block(some, number)[:, None] ^ MASKS[number]
-            start, size = starts[values], starts[values + 1] - starts[values]
-            window = np.repeat(np.arange(len(some)), size.sum(axis=1))
-            start, size = start.ravel(), size.ravel()
-            place = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-            met.append(window * n + order[place])
-        windows, items = np.divmod(np.unique(np.concatenate(met)), n)
+        values = (_bytes(some)[:, MASK_BLOCKS] ^ MASKS) + 256 * MASK_BLOCKS
+        start, size = starts[values], starts[values + 1] - starts[values]
+        window = np.repeat(np.arange(len(some)), size.sum(axis=1))
+        start, size = start.ravel(), size.ravel()
+        place = np.arange(len(window)) + np.repeat(start - np.cumsum(size) + size, size)
+        windows, items = np.divmod(np.unique(window * n + order[place]), n)
         near = np.bitwise_count(some[windows] ^ index.prints[items]) <= RADIUS
         yield from zip((windows[near] + first).tolist(), items[near].tolist())
 
