@@ -6,7 +6,7 @@ import datetime as dt
 import random
 from collections import Counter
 from decimal import Decimal
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 from math import log
 
 import pytest
@@ -96,3 +96,20 @@ def test_subtotals_add_up(spark):
     sums = levels.groupBy("all_regions", "all_categories", "all_years").agg(F.sum("revenue").alias("revenue"), F.count("*").alias("n")).collect()
     assert len(sums) == 8 and len({r["revenue"] for r in sums}) == 1
     assert levels.where("region IS NULL AND all_regions = 0").count() > 0
+
+
+def test_orders_of_each_subtotal_count_once(spark):
+    draw = random.Random(5)
+    rows = [(draw.choice(["East", "West", None]), draw.choice("ab"), draw.choice([dt.date(2020, 1, 1), dt.date(2021, 1, 1), None]), draw.choice([None, *map(str, range(30))]), Decimal(n), Decimal(1)) for n in range(200)]
+    levels = diagnostics.margin_levels(spark.createDataFrame(rows, "region string, category string, order_date date, order_id string, sales decimal(18,4), profit decimal(18,4)"))
+    expected = {}
+    for region, category, date, order, sales, _ in rows:
+        for out in product((0, 1), repeat=3):
+            key = tuple(None if o else v for v, o in zip((region, category, date and date.year), out)) + out
+            found = expected.setdefault(key, [0, set()])
+            found[0] += sales
+            found[1] |= {order} - {None}
+    assert {tuple(r[:6]): (r["revenue"], r["orders"]) for r in levels.collect()} == {k: (s, len(o)) for k, (s, o) in expected.items()}
+    # Orders aren't copied for each subtotal.
+    plan = levels._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Expand" in line and "order_id" in line]
