@@ -113,3 +113,12 @@ def test_orders_of_each_subtotal_count_once(spark):
     # Orders aren't copied for each subtotal.
     plan = levels._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Expand" in line and "order_id" in line]
+
+
+def test_only_pairs_that_may_be_rules_are_counted_in_full(spark):
+    rows = [(i, f"o{i // 2}", f"p{i * 7919 % 400}", "abcd"[i * 7919 % 400 % 4], f"c{i * 31 % 997}") for i in range(8000)]
+    table = spark.createDataFrame(rows + rows[::9], "row_id long, basket string, product string, kind string, buyer string")
+    columns = ["basket", "product", "kind", "buyer"]
+    once = rules.lines_once(table, columns)
+    assert sorted(map(tuple, once.collect())) == sorted(rows)
+    assert rules.possible_rules(once, columns, "row_id", 0.01) == [columns.index("product") * 4 + columns.index("kind")]
